@@ -83,6 +83,15 @@ def valid_drop_rows(raw: DataFrame) -> DataFrame:
     return raw.join(bad, "batch_id", "left_anti")
 
 
+def require_valid_drop(raw: DataFrame) -> None:
+    """Eager whole-input check: raise when a required column is absent or
+    any row lacks a source URL.  It runs as its own action on the unfiltered
+    input, so no later filter or projection can skip it."""
+    require_columns(raw)
+    if not raw.where(url_missing()).isEmpty():
+        raise DropValidationError("source_url is required for every listing")
+
+
 def coerce_values(raw: DataFrame) -> DataFrame:
     """Typed values of every raw row: strict numbers, ISO dates with the
     drop's date as default, and the site id with null tokens as null."""
@@ -157,10 +166,15 @@ def dedupe_by_url(rows: DataFrame) -> DataFrame:
     )
 
 
-def normalize_listing_drops(raw: DataFrame, keep_ingest_seq: bool = False) -> DataFrame:
+def normalize_listing_drops(
+    raw: DataFrame, keep_ingest_seq: bool = False, validate: bool = True
+) -> DataFrame:
     """Validate and clean every drop into typed clean listings, one row per
-    drop and lower-cased URL; drops with a missing URL yield nothing."""
-    clean = with_price_per_sqm(dedupe_by_url(clean_sightings(raw)))
+    drop and lower-cased URL; drops with a missing URL yield nothing.
+
+    `validate=False` skips the per-drop URL check for input that was
+    already validated eagerly (see `require_valid_drop`)."""
+    clean = with_price_per_sqm(dedupe_by_url(clean_sightings(raw, validate=validate)))
     cols = list(CLEAN_COLUMNS) + (["ingest_seq"] if keep_ingest_seq else [])
     return clean.select(*cols)
 
