@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import null_if_token, strip_ws
+from estatelens.functions.text import strip_ws
 
 # ISO date, optionally followed by an ISO time (space or T separator).
 ISO_DATE_OR_DATETIME = (
@@ -16,7 +16,8 @@ ISO_DATE_OR_DATETIME = (
 def parse_iso_date(col: Column | str) -> Column:
     """The date of an ISO date or date-time text; null for anything else,
     impossible days such as 2025-02-30 included."""
-    text = strip_ws(null_if_token(col))
+    c = F.col(col) if isinstance(col, str) else col
+    text = F.when(c.rlike(ISO_DATE_OR_DATETIME), c).otherwise(strip_ws(c))
     return F.when(
         text.rlike(ISO_DATE_OR_DATETIME),
         F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from estatelens.functions.text import null_if_token, strip_ws
+from estatelens.functions.text import strip_ws
 
 # Plain decimal or exponent notation with an optional sign: 4200000,
 # 4200000.00, 4.2e6, -5, .5.  Spark's own cast also takes 12d, 0x1p3, NaN and
@@ -28,10 +28,16 @@ def finite_or_null(c: Column) -> Column:
 
 
 def parse_plain_number(col: Column | str) -> Column:
-    """Strict number parsing of raw listing fields; anything else is null."""
-    text = strip_ws(null_if_token(col))
+    """Strict number parsing of raw listing fields; anything else is null.
+
+    No missing-value token matches the pattern, so tokens need no separate
+    test; padded text is trimmed only when the plain text does not match."""
+    c = F.col(col) if isinstance(col, str) else col
+    text = strip_ws(c)
     return finite_or_null(
-        F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+        F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double")).when(
+            text.rlike(PLAIN_NUMBER), text.try_cast("double")
+        )
     )
 
 

@@ -41,19 +41,35 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(c, _EDGE_WHITESPACE, "")
 
 
+# Text that is printable ASCII with single inner spaces needs no
+# whitespace work; checking that is a cheap linear scan.
+_NEEDS_WS_WORK = r"[^\x21-\x7e ]|  |^ | $"
+_BLANK = r"(?U)^[\s\x1c-\x1f]*$"
+
+
 def collapse_ws(col: Column | str) -> Column:
     """Replace each run of Unicode whitespace by one space and trim."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.trim(F.regexp_replace(c, _WHITESPACE_RUN, " "))
+    return _bind(
+        c,
+        lambda v: F.when(
+            v.rlike(_NEEDS_WS_WORK), F.trim(F.regexp_replace(v, _WHITESPACE_RUN, " "))
+        ).otherwise(v),
+    )
+
+
+def _bind(value: Column, body) -> Column:
+    """Evaluate `value` once and use it several times in `body`."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def title_case(col: Column | str) -> Column:
     """Title-case like Python's str.title(): a cased letter that follows any
     uncased character starts a word, every other cased letter is lower-cased.
 
-    Spark's initcap only starts words after a space, so the text is split into
-    runs of cased and uncased characters and each run is initcapped alone.
-    """
+    Spark's initcap only starts words after a space, so the text is split
+    into runs of cased and uncased characters and each run is initcapped
+    alone (measured faster than spacing out non-letters around initcap)."""
     c = F.col(col) if isinstance(col, str) else col
     runs = F.regexp_extract_all(c, F.lit(_CASE_RUNS), 1)
     return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
@@ -63,9 +79,8 @@ def clean_text(col: Column | str, default: str = UNKNOWN) -> Column:
     """Null tokens → null; collapse whitespace, trim, title-case; null or blank
     gives `default`."""
     value = null_if_token(col)
-    collapsed = collapse_ws(value)
-    return F.when(value.isNull() | (collapsed == ""), F.lit(default)).otherwise(
-        title_case(collapsed)
+    return F.when(value.isNull() | value.rlike(_BLANK), F.lit(default)).otherwise(
+        title_case(collapse_ws(value))
     )
 
 

@@ -302,3 +302,16 @@ def late_sightings(raw: DataFrame, max_lag: int = 7) -> DataFrame:
     return raw.select(
         "ingest_seq", "batch_id", parsed.alias("listing_date"), days.alias("days_late")
     ).where(F.col("listing_date").isNotNull() & (F.col("days_late") > max_lag))
+
+
+def check_inputs(spark, inputs: dict[str, DataFrame]) -> DataFrame:
+    """One line per named input: the required columns it lacks and the
+    error a load of it raises (before reading any row)."""
+    lines = []
+    for name, df in inputs.items():
+        try:
+            require_columns(df)
+            lines.append((name, "", None))
+        except DropValidationError as exc:
+            lines.append((name, ", ".join(missing_required_columns(df.columns)), str(exc)))
+    return spark.createDataFrame(lines, "input_name string, missing string, message string")
