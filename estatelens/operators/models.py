@@ -212,6 +212,14 @@ def property_type_from_title(sightings: DataFrame) -> DataFrame:
     title, with a classifier trained on the sightings that have one."""
     known = sightings.where(F.col("property_type") != UNKNOWN)
     unknown = sightings.where(F.col("property_type") == UNKNOWN)
+    if known.isEmpty():
+        return unknown.select(
+            "ingest_seq",
+            "batch_id",
+            "title",
+            F.lit(None).cast("string").alias("predicted_type"),
+            F.lit(None).cast("double").alias("confidence"),
+        )
     indexer, model = fit_type_classifier(known)
     return predict_types(indexer, model, unknown).select(
         "ingest_seq", "batch_id", "title", "predicted_type", "confidence"

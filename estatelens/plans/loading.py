@@ -47,12 +47,26 @@ class LoadResult:
     staging: str | None = None
 
     def fact_changes(self, spark: SparkSession) -> DataFrame:
+        """Fact rows the load inserted or updated (none for a failed load)."""
+        if self.staging is None:
+            return spark.createDataFrame([], FACT_CHANGES_SCHEMA)
         return spark.read.parquet(f"{self.staging}/_fact_changes")
 
     def listing_changes(self, spark: SparkSession) -> DataFrame:
+        """Listings the load inserted or matched (none for a failed load)."""
+        if self.staging is None:
+            return spark.createDataFrame(
+                [], "listing_id bigint, inserted boolean, dims_changed boolean"
+            )
         return spark.read.parquet(f"{self.staging}/_listing_changes")
 
 
+FACT_CHANGES_SCHEMA = (
+    "price_history_id bigint, listing_id bigint, observed_date date, "
+    "price_egp decimal(14,2), price_per_sqm decimal(14,2), action string"
+)
+
+
 def _stage(store: WarehouseStore, merged: DropMerge, keep_changes: bool) -> tuple[str, list[str]]:
     """Write the tables the drop changed to a staging folder."""
     tables = {"dim_listing": merged.dim_listing, FACT: merged.fact_months}

@@ -99,7 +99,9 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load(spark: SparkSession, folder: str, batch_id: int):
     store = copy_of_warehouse(spark, folder)
-    result = load_drop(store, _drop(spark, folder, batch_id), batch_id, keep_changes=True)
+    result = load_drop(
+        store, _drop(spark, folder, batch_id), batch_id, raise_on_failure=False, keep_changes=True
+    )
     return store, result
 
 
@@ -195,7 +197,9 @@ def incremental_weekly_report_refresh(
     before = R.weekly_price_per_sqm(R.price_history_enriched(*_star(store)))
     before.write.mode("overwrite").partitionBy("week_start").parquet(report_path)
 
-    result = load_drop(store, _drop(spark, folder, batch_id), batch_id, keep_changes=True)
+    result = load_drop(
+        store, _drop(spark, folder, batch_id), batch_id, raise_on_failure=False, keep_changes=True
+    )
     fact = store.read(FACT)
     changed_listings = result.listing_changes(spark).where("dims_changed").select("listing_id")
     affected = (
