@@ -28,6 +28,13 @@ CASES = [
     ("price_band_distribution", R.price_band_distribution, S.PRICE_BAND_DISTRIBUTION, WAREHOUSE),
     ("warehouse_url_collisions", R.warehouse_url_collisions, S.WAREHOUSE_URL_COLLISIONS, WAREHOUSE),
     ("failed_drops", C.failed_drops, S.FAILED_DROPS, ["raw_listings"]),
+    ("price_drop_events", R.price_drop_events, S.PRICE_DROP_EVENTS, WAREHOUSE),
+    ("listing_relist_episodes", R.listing_relist_episodes, S.LISTING_RELIST_EPISODES, WAREHOUSE),
+    ("price_as_of_month_end", R.price_as_of_month_end, S.PRICE_AS_OF_MONTH_END, WAREHOUSE),
+    ("rolling_weekly_price_per_sqm", R.rolling_weekly_price_per_sqm, S.ROLLING_WEEKLY_PRICE_PER_SQM, WAREHOUSE),
+    ("month_over_month_price_per_sqm", R.month_over_month_price_per_sqm, S.MONTH_OVER_MONTH_PRICE_PER_SQM, WAREHOUSE),
+    ("price_per_sqm_outliers", R.price_per_sqm_outliers, S.PRICE_PER_SQM_OUTLIERS, WAREHOUSE),
+    ("title_keyword_counts", R.title_keyword_counts, S.TITLE_KEYWORD_COUNTS, WAREHOUSE),
 ]
 
 
