@@ -121,6 +121,12 @@ class DropMerge:
     processed: int
     new_counts: dict[str, int]
     next_ids: dict[str, int]
+    persisted: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediate frames of this merge."""
+        for df in self.persisted:
+            df.unpersist()
 
 
 def fact_month(col: str = "observed_date") -> Column:
@@ -149,19 +155,24 @@ def next_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
 
 
 def assign_ids_by_kind(keys: DataFrame, starts: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
-    """Number distinct (kind, key) rows densely per kind, from starts[kind],
-    in key order, in one pass: range partition and sort, checkpoint (so the
-    numbering survives a lost executor), count per partition and kind (one
-    small row each), then offset every row.  Returns (kind, key, id) and the
-    number of new keys per kind."""
+    """Number distinct (kind, key) rows densely per kind, from starts[kind]:
+    hash partition and sort within partitions (so a retried task numbers its
+    rows the same way), checkpoint (so the numbering survives a lost
+    executor), count per partition and kind (one small row each), then
+    offset every row.  Ids follow no particular key order.  Returns (kind,
+    key, id) and the number of new keys per kind."""
     checkpoint_root(keys.sparkSession)
-    numbered = (
-        keys.repartitionByRange("kind", "key")
+    ranged = (
+        keys.repartition("kind", "key")
         .sortWithinPartitions("kind", "key")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+        .persist()
     )
+    # Persisted first, so the checkpoint writes what was just computed
+    # instead of computing it a second time.
+    numbered = ranged.checkpoint()
+    ranged.unpersist()
     stats = numbered.groupBy("_pid", "kind").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("m")).collect()
     counts: dict[str, int] = {}
     entries = []
@@ -198,7 +209,8 @@ def merge_drop(
     fact = tables["fact_price_history"]
     fact_in_months = fact.where(fact_month().isin(touched_months))
 
-    resolved = resolve_foreign_keys(stored, dim_location, dim_type, dim_listing)
+    first_resolved = resolve_foreign_keys(stored, dim_location, dim_type, dim_listing).persist()
+    resolved = first_resolved
     known_obs = resolved.where(F.col("listing_id").isNotNull()).select(
         "source_url", "listing_id", F.col("listing_date").alias("observed_date")
     )
@@ -256,6 +268,7 @@ def merge_drop(
         .withColumn("inserted", F.col("listing_id").isNull())
         .withColumn("listing_id", F.coalesce("listing_id", "new_listing_id"))
         .drop("new_listing_id")
+        .persist()
     )
 
     incoming = rows.where(~F.col("inserted")).select(
@@ -384,6 +397,7 @@ def merge_drop(
         processed=processed,
         new_counts=new_counts,
         next_ids=after,
+        persisted=(stored, first_resolved, rows, numbered),
     )
 
 

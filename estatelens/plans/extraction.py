@@ -62,6 +62,26 @@ def write_raw_listings(listings: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def land_raw_listings(
+    spark: SparkSession,
+    output_path: str,
+    pages: DataFrame | None = None,
+    sample_csv: str | None = None,
+) -> DataFrame:
+    """Land one raw drop: from fetched pages when given, else from a raw
+    CSV sample.  Either way the output has the 11-column raw schema."""
+    if pages is not None:
+        listings = X.extract_listings(pages, X.cards(pages))
+    elif sample_csv is not None:
+        from estatelens.sources.csv import read_raw_listing_csv
+
+        listings = read_raw_listing_csv(spark, sample_csv)
+    else:
+        raise ValueError("land_raw_listings needs fetched pages or a sample CSV")
+    write_raw_listings(listings, output_path)
+    return spark.read.parquet(output_path)
+
+
 def extract_listings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw listing rows of all searches, also landed as a raw table."""
     listings = X.extract_listings(*_cards(spark, folder))

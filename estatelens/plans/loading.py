@@ -67,39 +67,21 @@ FACT_CHANGES_SCHEMA = (
 )
 
 
-def _stage(store: WarehouseStore, merged: DropMerge, keep_changes: bool) -> tuple[str, list[str]]:
-    """Write the tables the drop changed to a staging folder."""
+def _stage(
+    store: WarehouseStore, merged: DropMerge, keep_changes: bool
+) -> tuple[str, list[str], int]:
+    """Write the tables the drop changed to a staging folder; also returns
+    the count of staged rows breaking a NOT NULL rule."""
     tables = {"dim_listing": merged.dim_listing, FACT: merged.fact_months}
     if merged.new_counts.get("dim_location"):
         tables["dim_location"] = merged.dim_location
     if merged.new_counts.get("dim_property_type"):
         tables["dim_property_type"] = merged.dim_property_type
-    staging = store.stage(tables)
+    staging, violations = store.stage(tables)
     if keep_changes:
         merged.fact_changes.write.mode("overwrite").parquet(f"{staging}/_fact_changes")
         merged.listing_changes.write.mode("overwrite").parquet(f"{staging}/_listing_changes")
-    return staging, list(tables)
-
-
-def _staged_violations(store: WarehouseStore, staging: str) -> int:
-    """Staged rows that break a NOT NULL rule of the schema (one job)."""
-    spark = store.spark
-    listing = spark.read.parquet(f"{staging}/dim_listing").where(
-        F.col("listing_id").isNull()
-        | F.col("source_url").isNull()
-        | F.col("title").isNull()
-        | F.col("location_id").isNull()
-        | F.col("property_type_id").isNull()
-        | F.col("first_seen_date").isNull()
-        | F.col("last_seen_date").isNull()
-    )
-    fact = spark.read.parquet(f"{staging}/{FACT}").where(
-        F.col("price_history_id").isNull()
-        | F.col("listing_id").isNull()
-        | F.col("observed_date").isNull()
-        | F.col("price_egp").isNull()
-    )
-    return listing.select(F.lit(1).alias("x")).unionByName(fact.select(F.lit(1).alias("x"))).count()
+    return staging, list(tables), violations
 
 
 def _check_drop(raw_drop: DataFrame) -> tuple[int, int]:
@@ -140,14 +122,17 @@ def load_drop(
         return failed(str(exc), exc=exc)
     clean = normalize_listing_drops(raw_drop, validate=False)
     merged = merge_drop(store.tables(), clean, run_ts, store.next_ids)
-    if merged.processed == 0:
-        return failed("nothing to load", exc=QualityGateError("no listing was loaded"))
-    staging, changed = _stage(store, merged, keep_changes)
-    if _staged_violations(store, staging):
-        return failed(
-            "constraint violations", merged.processed,
-            exc=QualityGateError("staged rows break a NOT NULL rule"),
-        )
+    try:
+        if merged.processed == 0:
+            return failed("nothing to load", exc=QualityGateError("no listing was loaded"))
+        staging, changed, violations = _stage(store, merged, keep_changes)
+        if violations:
+            return failed(
+                "constraint violations", merged.processed,
+                exc=QualityGateError("staged rows break a NOT NULL rule"),
+            )
+    finally:
+        merged.release()
     store.publish(staging, changed)
     store.next_ids = merged.next_ids
     result = LoadResult(

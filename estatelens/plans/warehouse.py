@@ -238,19 +238,32 @@ def _star(store: WarehouseStore):
 
 # ---- every drop, in order ----------------------------------------------
 
+_REPLAYED: dict[tuple[str, str], WarehouseStore] = {}
+
+
+def replayed_warehouse(spark: SparkSession, folder: str) -> WarehouseStore:
+    """A copy of the landed warehouse with every drop loaded in batch order.
+
+    The replay is kept for the session, so the jobs below share one run;
+    calling it again resumes from the load log and loads nothing new."""
+    key = (spark.sparkContext.applicationId, folder)
+    store = _REPLAYED.get(key)
+    if store is None:
+        store = copy_of_warehouse(spark, folder)
+        _REPLAYED[key] = store
+    replay_drops(store, raw_listings(spark, folder))
+    return store
+
+
 def replay_listing_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Load every drop in batch order into a copy of the landed warehouse;
     the final price history with each listing's URL."""
-    store = copy_of_warehouse(spark, folder)
-    replay_drops(store, raw_listings(spark, folder))
-    return fact_with_urls(store)
+    return fact_with_urls(replayed_warehouse(spark, folder))
 
 
 def merge_listing_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The listing dimension after every valid drop, loaded in order."""
-    store = copy_of_warehouse(spark, folder)
-    replay_drops(store, raw_listings(spark, folder))
-    t = store.tables()
+    t = replayed_warehouse(spark, folder).tables()
     return W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
 
 

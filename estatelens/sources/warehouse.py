@@ -19,9 +19,11 @@ nothing but `updated_at`.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +85,6 @@ class WarehouseStore:
             (
                 df.select(*cols)
                 .withColumn(MONTH_COLUMN, _month_of())
-                .repartition(MONTH_COLUMN)
                 .write.mode(mode)
                 .partitionBy(MONTH_COLUMN)
                 .parquet(path)
@@ -110,13 +111,27 @@ class WarehouseStore:
             )
             self._write(table, df, self.path(table))
 
-    def stage(self, merged: dict[str, DataFrame]) -> str:
+    def stage(self, merged: dict[str, DataFrame]) -> tuple[str, int]:
         """Write merged tables (the fact holding only touched months) to a
-        fresh staging folder and return it."""
+        fresh staging folder.  Returns the folder and the number of staged
+        rows that break a NOT NULL rule, counted while writing."""
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        for table, df in merged.items():
-            self._write(table, df, f"{staging}/{table}")
-        return staging
+
+        def write(item) -> int:
+            table, df = item
+            required = [f.name for f in WAREHOUSE_SCHEMAS[table].fields if not f.nullable]
+            observation = Observation(f"not_null_{table}")
+            checked = df.observe(
+                observation,
+                F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])).alias("bad"),
+            )
+            self._write(table, checked, f"{staging}/{table}")
+            return int(observation.get.get("bad") or 0)
+
+        # The tables are independent, so their write jobs run concurrently.
+        with ThreadPoolExecutor(max_workers=len(merged) or 1) as pool:
+            violations = sum(pool.map(write, merged.items()))
+        return staging, violations
 
     def publish(self, staging: str, tables: list[str]) -> None:
         """Replace dimensions from staging; rewrite only the staged months
@@ -125,27 +140,22 @@ class WarehouseStore:
         previous = conf.get("spark.sql.sources.partitionOverwriteMode")
         conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            for table in tables:
-                if table == FACT:
-                    full = T.StructType(
-                        WAREHOUSE_SCHEMAS[FACT].fields
-                        + [T.StructField(MONTH_COLUMN, T.StringType())]
-                    )
-                    staged = self.spark.read.schema(full).parquet(f"{staging}/{FACT}")
-                    (
-                        staged.repartition(MONTH_COLUMN)
-                        .write.mode("overwrite")
-                        .partitionBy(MONTH_COLUMN)
-                        .parquet(self.path(FACT))
-                    )
-                else:
-                    staged = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(
-                        f"{staging}/{table}"
-                    )
-                    staged.write.mode("overwrite").parquet(self.path(table))
+            with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+                list(pool.map(lambda t: self._publish_one(staging, t), tables))
         finally:
             conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
+    def _publish_one(self, staging: str, table: str) -> None:
+        if table == FACT:
+            full = T.StructType(
+                WAREHOUSE_SCHEMAS[FACT].fields + [T.StructField(MONTH_COLUMN, T.StringType())]
+            )
+            staged = self.spark.read.schema(full).parquet(f"{staging}/{FACT}")
+            staged.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(self.path(FACT))
+        else:
+            staged = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(f"{staging}/{table}")
+            staged.write.mode("overwrite").parquet(self.path(table))
+
     # ---- load log -------------------------------------------------------
     def log_path(self) -> str:
         return f"{self.root}/_loads"
