@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions.numbers import parse_card_number
-from estatelens.session import ship_package
+from estatelens.session import ship_package, spread_rows
 from estatelens.functions.text import UNKNOWN
 from estatelens.functions.urls import (
     SOURCE_ID_PREFIX,
@@ -81,7 +81,7 @@ def cards(pages: DataFrame, with_html: bool = False) -> DataFrame:
     Pages repeated in the input are copies, so repeated cards are dropped
     after parsing (on the narrow card rows, not on the page HTML)."""
     ship_package(pages.sparkSession)
-    parsed = pages.select("start_idx", "page_number", "fetched_at", "html").mapInPandas(
+    parsed = spread_rows(pages.select("start_idx", "page_number", "fetched_at", "html")).mapInPandas(
         _card_parser(with_html), CARD_SCHEMA
     )
     return parsed.dropDuplicates(["start_idx", "page_number", "card_idx"])

@@ -26,6 +26,7 @@ from estatelens.functions.text import (
     strip_ws,
 )
 from estatelens.schemas import CLEAN_COLUMNS, OPTIONAL_RAW_COLUMNS, REQUIRED_RAW_COLUMNS
+from estatelens.session import spread_rows
 
 MISSING_COLUMNS_MESSAGE = "Missing required columns: "
 
@@ -95,7 +96,7 @@ def require_valid_drop(raw: DataFrame) -> None:
 def coerce_values(raw: DataFrame) -> DataFrame:
     """Typed values of every raw row: strict numbers, ISO dates with the
     drop's date as default, and the site id with null tokens as null."""
-    raw = with_optional_columns(raw)
+    raw = spread_rows(with_optional_columns(raw))
     parsed_date = parse_iso_date("listing_date")
     return raw.select(
         "ingest_seq",
@@ -116,7 +117,7 @@ def clean_sightings(raw: DataFrame, validate: bool = True) -> DataFrame:
     Keeps `ingest_seq` and `batch_id`.  With `validate`, rows of drops with a
     missing URL are removed first.  Price must be > 0 and area null or > 0."""
     require_columns(raw)
-    raw = with_optional_columns(raw)
+    raw = spread_rows(with_optional_columns(raw))
     if validate:
         raw = valid_drop_rows(raw)
     rows = raw.select(
@@ -228,7 +229,7 @@ def rejected_sightings(raw: DataFrame) -> DataFrame:
 
 def drop_quality_summary(raw: DataFrame) -> DataFrame:
     """One quality line per drop."""
-    raw = with_optional_columns(raw)
+    raw = spread_rows(with_optional_columns(raw))
     price = parse_plain_number("price_egp")
     area = parse_plain_number("area_sqm")
     good_price = price.isNotNull() & (price > 0)
@@ -239,7 +240,18 @@ def drop_quality_summary(raw: DataFrame) -> DataFrame:
         F.count_if(good_price & area.isNotNull() & (area <= 0)).alias("bad_area"),
         F.count_if(parse_iso_date("listing_date").isNull()).alias("defaulted_dates"),
     )
-    clean = normalize_listing_drops(raw).groupBy("batch_id").agg(F.count(F.lit(1)).alias("clean_rows"))
+    # Clean rows are one per drop and lower-cased URL among the rows that
+    # pass the price and area filters in valid drops; counting them needs
+    # no text cleaning.
+    kept = valid_drop_rows(raw).where(
+        good_price & (area.isNull() | (area > 0))
+    )
+    clean = (
+        kept.select("batch_id", F.lower(strip_ws(null_if_token("source_url"))).alias("k"))
+        .distinct()
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("clean_rows"))
+    )
     return counts.join(clean, "batch_id", "left").select(
         "batch_id",
         "raw_rows",
@@ -255,7 +267,10 @@ def drop_quality_summary(raw: DataFrame) -> DataFrame:
 def latest_sighting_per_url(raw: DataFrame) -> DataFrame:
     """Across all valid drops at once, the latest clean sighting per
     lower-cased URL; the winner keeps its own casing."""
-    rows = clean_sightings(raw)
+    rows = clean_sightings(raw).select(
+        "ingest_seq", "batch_id", "title", "city", "price_egp", "area_sqm", "listing_date",
+        "source_url",
+    )
     latest = latest_per_key(rows, [F.lower(F.col("source_url"))], ["_url_key"])
     return with_price_per_sqm(latest).select(
         "source_url",
@@ -273,7 +288,9 @@ def latest_sighting_per_url(raw: DataFrame) -> DataFrame:
 def dedupe_by_listing_id(raw: DataFrame) -> DataFrame:
     """Within each drop, the latest clean sighting per site listing id
     (exact); sightings without an id are all kept."""
-    rows = clean_sightings(raw)
+    rows = clean_sightings(raw).select(
+        "ingest_seq", "batch_id", "source_listing_id", "source_url", "listing_date", "price_egp"
+    )
     with_id = rows.where(F.col("source_listing_id").isNotNull())
     without_id = rows.where(F.col("source_listing_id").isNull())
     kept = latest_per_key(with_id, ["batch_id", "source_listing_id"], ["_batch", "_id"])

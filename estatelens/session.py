@@ -87,3 +87,14 @@ def ship_package(spark: SparkSession) -> None:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_rows(df):
+    """Spread rows over all cores before CPU-heavy per-row work (text
+    cleaning, HTML parsing) when the input has fewer partitions than the
+    cluster's default parallelism, as a small unsplittable file does.  Large
+    inputs already have more splits than cores and are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
