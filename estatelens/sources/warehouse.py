@@ -58,6 +58,7 @@ class WarehouseStore:
         # Next free id per table, tracked across loads of one process; None
         # means "read from the tables".
         self.next_ids: dict[str, int] | None = None
+        self._done: set[int] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -165,6 +166,8 @@ class WarehouseStore:
             [tuple(row.get(f.name) for f in LOAD_LOG_SCHEMA.fields)], LOAD_LOG_SCHEMA
         )
         df.coalesce(1).write.mode("append").parquet(self.log_path())
+        if self._done is not None:
+            self._done.add(row["batch_id"])
 
     def load_log(self) -> DataFrame:
         try:
@@ -173,5 +176,8 @@ class WarehouseStore:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
 
     def done_batches(self) -> set[int]:
-        """Drops already published or rejected (a restart skips them)."""
-        return {r[0] for r in self.load_log().select("batch_id").distinct().collect()}
+        """Drops already published or rejected (a restart skips them).
+        The log is read once per store object and then kept up to date."""
+        if self._done is None:
+            self._done = {r[0] for r in self.load_log().select("batch_id").distinct().collect()}
+        return set(self._done)
