@@ -535,3 +535,41 @@ def warehouse_url_collisions(listing: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("listings"), F.count(F.lit(1)).alias("spellings"))
         .where(F.col("spellings") > 1)
     )
+
+
+def repeat_sales_price_index(enriched: DataFrame, base: float = 100.0) -> DataFrame:
+    """A weekly asking-price index per city from repeat observations of the
+    same listing, so that a change in the mix of listings does not move it.
+
+    Each listing's price in a week is its last observation of that week;
+    each pair of consecutive observed weeks of one listing gives a log price
+    ratio, filed under the later week.  The city's weekly change is the
+    geometric mean of its ratios, and the index chains the changes from
+    `base`.  Windows run per listing (its own history) and per city over at
+    most one row per week."""
+    weekly = enriched.groupBy("listing_id", "city", week_start("observed_date").alias("week_start")).agg(
+        F.max(F.struct("observed_date", "price_history_id", "price_egp")).alias("last")
+    )
+    w = Window.partitionBy("listing_id").orderBy("week_start")
+    pairs = (
+        weekly.select(
+            "listing_id",
+            "city",
+            "week_start",
+            F.col("last.price_egp").cast("double").alias("price"),
+        )
+        .withColumn("prev", F.lag("price").over(w))
+        .where(F.col("prev").isNotNull() & (F.col("prev") > 0) & (F.col("price") > 0))
+        .withColumn("log_ratio", F.log(F.col("price") / F.col("prev")))
+    )
+    changes = pairs.groupBy("city", "week_start").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("log_ratio").alias("mean_log_ratio")
+    )
+    cw = Window.partitionBy("city").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(
+        "city",
+        "week_start",
+        "pairs",
+        F.exp("mean_log_ratio").alias("weekly_change"),
+        (F.lit(base) * F.exp(F.sum("mean_log_ratio").over(cw))).alias("index_value"),
+    )

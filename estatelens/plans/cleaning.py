@@ -59,3 +59,7 @@ def cross_posted_site_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return S.listing_identity_clusters(raw_listings(spark, folder))
+
+
+def listing_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return S.listing_lifecycle_funnel(N.normalize_listing_drops(raw_listings(spark, folder)))

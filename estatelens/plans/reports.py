@@ -134,3 +134,7 @@ def title_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_url_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return R.warehouse_url_collisions(read_table(spark, folder, "dim_listing"))
+
+
+def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return R.repeat_sales_price_index(price_history_enriched(spark, folder))
