@@ -100,10 +100,14 @@ def resolve_foreign_keys(
     types = dim_property_type.groupBy("property_type").agg(
         F.min("property_type_id").alias("property_type_id")
     )
+    # Only listing rows whose URL occurs in the input are grouped: the
+    # input (a drop) is small next to the dimension, so the semi join is
+    # a broadcast and the dimension itself is never shuffled.
+    candidates = dim_listing.join(clean.select("source_url").distinct(), "source_url", "left_semi")
     return (
         clean.join(locations, ["city", "district"], "left")
         .join(types, "property_type", "left")
-        .join(listing_ids_by_url(dim_listing), "source_url", "left")
+        .join(listing_ids_by_url(candidates), "source_url", "left")
     )
 
 
