@@ -37,5 +37,6 @@ def week_start(col: Column | str) -> Column:
 
 
 def month_start(col: Column | str) -> Column:
+    """The first day of the date's month."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")

@@ -91,6 +91,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(page: str) -> _Node:
+    """The element tree of one page."""
     builder = _TreeBuilder()
     builder.feed(page or "")
     builder.close()
@@ -107,10 +108,13 @@ def _elements(node: _Node):
 
 
 def is_card(node: _Node) -> bool:
+    """Whether the element is a listing card."""
     return CARD_TESTID in node.testid or any(c in node.classes for c in CARD_CLASSES)
 
 
 def text_of(node: _Node) -> str:
+    """Text nodes below the element, stripped and joined by one space;
+    scripts, styles and comments skipped."""
     parts: list[str] = []
     stack = list(reversed(node.children))
     while stack:

@@ -88,6 +88,7 @@ def cards(pages: DataFrame, with_html: bool = False) -> DataFrame:
 
 
 def valid_flag() -> F.Column:
+    """A card is valid when its link and title are non-empty."""
     return (
         F.col("href").isNotNull()
         & (F.col("href") != "")
@@ -97,21 +98,25 @@ def valid_flag() -> F.Column:
 
 
 def card_fields(card_rows: DataFrame) -> DataFrame:
+    """The raw field texts of every card with its validity."""
     return card_rows.select(
         "start_idx", "page_number", "card_idx", *FIELD_COLUMNS, valid_flag().alias("valid")
     )
 
 
 def valid_cards(card_rows: DataFrame) -> DataFrame:
+    """Cards with a non-empty link and title."""
     return card_rows.where(valid_flag())
 
 
 def derive_source_ids(card_rows: DataFrame, prefix: str = SOURCE_ID_PREFIX) -> DataFrame:
+    """Each distinct valid card link with the site id derived from it."""
     hrefs = valid_cards(card_rows).select("href").distinct()
     return hrefs.select("href", source_id_from_link(F.col("href"), prefix).alias("listing_id"))
 
 
 def split_card_locations(card_rows: DataFrame) -> DataFrame:
+    """Each distinct location text of valid cards, split into district and city."""
     texts = valid_cards(card_rows).select("location_text").distinct()
     loc = F.col("location_text")
     return texts.select(
@@ -125,6 +130,7 @@ NUMBER_FIELDS = ("price_text", "area_text", "bedrooms_text", "bathrooms_text")
 
 
 def parse_card_numbers(card_rows: DataFrame) -> DataFrame:
+    """Each distinct number text of valid cards, tagged by field, parsed."""
     stacked = valid_cards(card_rows).select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in NUMBER_FIELDS])
@@ -185,6 +191,7 @@ def extract_listings(pages: DataFrame, card_rows: DataFrame, prefix: str = SOURC
 
 
 def card_extraction_yield(pages: DataFrame, card_rows: DataFrame) -> DataFrame:
+    """Per search: pages fetched and kept, all cards, valid cards on kept pages."""
     fetched = (
         pages.select("start_idx", "page_number")
         .distinct()
@@ -210,6 +217,7 @@ def card_extraction_yield(pages: DataFrame, card_rows: DataFrame) -> DataFrame:
 
 
 def listing_card_exposure(listings: DataFrame) -> DataFrame:
+    """Per link as written: cards, distinct pages, first and last day shown."""
     per_page = listings.groupBy("source_url", "start_idx", "page_number").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("listing_date").alias("first"),

@@ -87,6 +87,8 @@ def hedonic_price_model(current: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def fair_price_flags(predictions: DataFrame, over: float = 1.3, under: float = 0.7) -> DataFrame:
+    """Listings whose price is more than `over` or less than `under` times
+    the model's expected price."""
     ratio = F.col("price_egp").cast("double") / F.col("predicted_price")
     return (
         predictions.select("listing_id", ratio.alias("ratio"))
@@ -200,6 +202,7 @@ def fit_type_classifier(known: DataFrame):
 
 
 def predict_types(indexer, model, rows: DataFrame) -> DataFrame:
+    """Rows with the predicted type name and its probability."""
     scored = model.transform(rows)
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels)
     return to_name.transform(scored).withColumn(

@@ -279,6 +279,7 @@ def price_as_of_month_end(fact: DataFrame) -> DataFrame:
 
 
 def monthly_median_price_per_sqm(enriched: DataFrame) -> DataFrame:
+    """Exact interpolated median stored price per m² per month and city."""
     return (
         enriched.where(F.col("price_per_sqm").isNotNull())
         .groupBy(month_start("observed_date").alias("month"), "city")

@@ -497,6 +497,7 @@ def describe_schemas() -> list[tuple]:
 
 
 def schema_table(spark: SparkSession) -> DataFrame:
+    """The declared columns of the four tables as a DataFrame."""
     return spark.createDataFrame(
         describe_schemas(),
         "table_name string, position int, column_name string, data_type string, nullable boolean",

@@ -17,39 +17,48 @@ def _cards(spark: SparkSession, folder: str, with_html: bool = False):
 
 
 def explode_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing card of every fetched page, in document order, with its HTML."""
     _, cards = _cards(spark, folder, with_html=True)
     return cards.select("start_idx", "page_number", "card_idx", "card_html")
 
 
 def extract_card_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text of the link and seven fields of every card, and whether it is valid."""
     return X.card_fields(_cards(spark, folder)[1])
 
 
 def derive_source_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The site listing id derived from each distinct valid card link."""
     return X.derive_source_ids(_cards(spark, folder)[1])
 
 
 def split_card_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """District and city of each distinct card location text."""
     return X.split_card_locations(_cards(spark, folder)[1])
 
 
 def parse_card_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct price, area and room text of valid cards as a number."""
     return X.parse_card_numbers(_cards(spark, folder)[1])
 
 
 def stop_at_empty_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search, the pages a sequential crawl would have kept."""
     return X.kept_pages(*_cards(spark, folder))
 
 
 def card_extraction_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search: pages fetched and kept, cards and valid cards."""
     return X.card_extraction_yield(*_cards(spark, folder))
 
 
 def listing_card_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each listing link was shown: cards, pages, first and last day."""
     return X.listing_card_exposure(X.extract_listings(*_cards(spark, folder)))
 
 
 def expand_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The result-page URLs 1..5 of each search start URL."""
     return X.expand_page_urls(result_pages(spark, folder))
 
 

@@ -43,20 +43,24 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 # ---- operators over all clean drops, against the landed dimensions ------
 
 def cast_for_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean values of all valid drops in their stored types."""
     return W.cast_for_storage(_clean(spark, folder)).select(
         "batch_id", "source_url", "price_egp", "area_sqm", "price_per_sqm", "bedrooms", "bathrooms"
     )
 
 
 def upsert_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, district) pairs of the clean drops the location dimension lacks."""
     return W.new_locations(_clean(spark, folder), read_table(spark, folder, "dim_location"))
 
 
 def upsert_property_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Property types of the clean drops the type dimension lacks."""
     return W.new_property_types(_clean(spark, folder), read_table(spark, folder, "dim_property_type"))
 
 
 def resolve_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows with the ids of their existing location, type and listing."""
     t = warehouse_tables(spark, folder)
     return W.resolve_foreign_keys(
         _clean(spark, folder), t["dim_location"], t["dim_property_type"], t["dim_listing"]
@@ -106,12 +110,14 @@ def _load(spark: SparkSession, folder: str, batch_id: int):
 
 
 def load_listing_drop(spark: SparkSession, folder: str, batch_id: int = DEFAULT_DROP) -> DataFrame:
+    """The listing dimension after loading one drop into a copy of the warehouse."""
     store, _ = _load(spark, folder, batch_id)
     t = store.tables()
     return W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
 
 
 def merge_price_history(spark: SparkSession, folder: str, batch_id: int = DEFAULT_DROP) -> DataFrame:
+    """The price observations one drop inserts or updates."""
     store, result = _load(spark, folder, batch_id)
     urls = store.read("dim_listing").select("listing_id", "source_url")
     return result.fact_changes(spark).join(urls, "listing_id", "left").select(
@@ -120,6 +126,7 @@ def merge_price_history(spark: SparkSession, folder: str, batch_id: int = DEFAUL
 
 
 def listing_audit_times(spark: SparkSession, folder: str, batch_id: int = DEFAULT_DROP) -> DataFrame:
+    """Created and updated times of every listing after loading one drop."""
     store, _ = _load(spark, folder, batch_id)
     listing = store.read("dim_listing")
     matched = W.listing_ids_by_url(listing).join(listing, ["source_url", "listing_id"])

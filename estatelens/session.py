@@ -37,6 +37,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the settings the jobs rely on in a running session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

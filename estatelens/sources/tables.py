@@ -11,10 +11,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw listing sightings as landed."""
     return read_table(spark, folder, "raw_listings")
 
 
 def result_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetched search-result pages."""
     return read_table(spark, folder, "result_pages")
 
 
