@@ -4,6 +4,7 @@ window gathers a whole table into one partition."""
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 import pytest
@@ -25,8 +26,8 @@ def jobs(module):
         for n in names
         if callable(getattr(module, n))
         and getattr(getattr(module, n), "__module__", "") == module.__name__
-        and n not in {"write_raw_listings", "extract_listings_from_pages", "land_raw_listings"}
-        and n != "listing_identity_clusters"
+        and list(inspect.signature(getattr(module, n)).parameters) == ["spark", "folder"]
+        and n not in {"extract_listings_from_pages", "listing_identity_clusters"}
     ]
 
 
