@@ -165,3 +165,26 @@ def test_three_batch_load(spark):
     ]
     new = {r.week_start: r.new_listings for r in R.weekly_new_listings(t["dim_listing"]).collect()}
     assert new == {d(2024, 3, 4): 2, d(2024, 3, 11): 1}
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    from estatelens.operators.sightings import listing_identity_clusters
+
+    # A chain of 40 URLs, each sharing a site id with the next (made up for
+    # the test), a separate pair, a padded upper-case spelling, and an
+    # id-less row.
+    rows = []
+    for i in range(40):
+        rows.append(dict(source_url=f"/c/{i:02d}", listing_id=f"id-{i}"))
+        if i:
+            rows.append(dict(source_url=f"/c/{i:02d}", listing_id=f"id-{i - 1}"))
+    rows += [
+        dict(source_url="/p/a", listing_id="p"),
+        dict(source_url=" /P/B ", listing_id="p"),
+        dict(source_url="/p/b", listing_id="q"),
+        dict(source_url="/solo", listing_id=None),
+    ]
+    got = {r.url_key: (r.cluster_id, r.cluster_size) for r in listing_identity_clusters(raw(spark, rows)).collect()}
+    assert all(got[f"/c/{i:02d}"] == ("/c/00", 40) for i in range(40))
+    assert got["/p/a"] == ("/p/a", 2) and got["/p/b"] == ("/p/a", 2)
+    assert "/solo" not in got
