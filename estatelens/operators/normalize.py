@@ -4,7 +4,7 @@ A drop is one `batch_id` (a day, yyyymmdd); its run date is that day.  The
 operators work on any number of drops at once and never look at the clock.
 
 Deduplication keeps "the latest" row per key by taking `max(struct(...))`
-over the ordering columns followed by the payload.  That is a hash aggregate
+over the ordering columns followed by the payload.  That is an aggregate
 with a map-side partial step, so a hot key (one sponsored listing may be a
 tenth of all rows) is folded before the shuffle instead of being sorted in a
 single window task.
