@@ -224,11 +224,15 @@ def incremental_weekly_report_refresh(
     ).drop("week_start")
     tables = _star(store)
     refreshed = R.weekly_price_per_sqm(R.price_history_enriched(fact_in_weeks, *tables[1:]))
-    conf = spark.conf
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged = work_folder(spark, "weekly-report-staged")
     refreshed.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy("week_start").parquet(report_path)
+    (
+        spark.read.parquet(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("week_start")
+        .parquet(report_path)
+    )
     return spark.read.parquet(report_path).select(
         "week_start", "city", "property_type", "avg_price_per_sqm"
     )

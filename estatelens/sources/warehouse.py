@@ -137,14 +137,8 @@ class WarehouseStore:
     def publish(self, staging: str, tables: list[str]) -> None:
         """Replace dimensions from staging; rewrite only the staged months
         of the fact table."""
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
-                list(pool.map(lambda t: self._publish_one(staging, t), tables))
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+            list(pool.map(lambda t: self._publish_one(staging, t), tables))
 
     def _publish_one(self, staging: str, table: str) -> None:
         if table == FACT:
@@ -152,7 +146,12 @@ class WarehouseStore:
                 WAREHOUSE_SCHEMAS[FACT].fields + [T.StructField(MONTH_COLUMN, T.StringType())]
             )
             staged = self.spark.read.schema(full).parquet(f"{staging}/{FACT}")
-            staged.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(self.path(FACT))
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(MONTH_COLUMN)
+                .parquet(self.path(FACT))
+            )
         else:
             staged = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(f"{staging}/{table}")
             staged.write.mode("overwrite").parquet(self.path(table))
