@@ -180,9 +180,13 @@ def price_per_sqm_forecast(enriched: DataFrame, horizon: int = 4) -> DataFrame:
 TITLE_TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
-def type_classifier(num_features: int = 1 << 18) -> Pipeline:
+def type_classifier(num_features: int = 1 << 16) -> Pipeline:
     """Title text → property type index: hashed term frequencies, IDF
-    weights, multinomial naive Bayes (one aggregation pass to fit)."""
+    weights, multinomial naive Bayes (one aggregation pass to fit).
+
+    Fitting keeps one dense vector of `num_features` per class in every
+    task; 2^16 buckets leave title words almost collision-free while that
+    stays a few MB."""
     return Pipeline(
         stages=[
             RegexTokenizer(
