@@ -22,23 +22,6 @@ from estatelens.functions.dates import month_start
 from estatelens.schemas import WAREHOUSE_SCHEMAS
 from estatelens.session import checkpoint_root
 
-STORED_CLEAN_COLUMNS = (
-    "batch_id",
-    "source_listing_id",
-    "source_url",
-    "title",
-    "city",
-    "district",
-    "property_type",
-    "listing_date",
-    "price_egp",
-    "area_sqm",
-    "price_per_sqm",
-    "bedrooms",
-    "bathrooms",
-)
-
-
 def cast_for_storage(clean: DataFrame) -> DataFrame:
     """Clean values in their stored types: money and area rounded half away
     from zero to 2 places (the ratio from the unrounded price and area),

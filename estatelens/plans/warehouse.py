@@ -16,7 +16,6 @@ from estatelens.plans.loading import (
     fact_with_urls,
     load_drop,
     replay_drops,
-    run_timestamp,
 )
 from estatelens.session import work_folder
 from estatelens.sources.tables import raw_listings, read_table, warehouse_tables
