@@ -35,6 +35,7 @@ CASES = [
     ("month_over_month_price_per_sqm", R.month_over_month_price_per_sqm, S.MONTH_OVER_MONTH_PRICE_PER_SQM, WAREHOUSE),
     ("price_per_sqm_outliers", R.price_per_sqm_outliers, S.PRICE_PER_SQM_OUTLIERS, WAREHOUSE),
     ("title_keyword_counts", R.title_keyword_counts, S.TITLE_KEYWORD_COUNTS, WAREHOUSE),
+    ("repeat_sales_price_index", R.repeat_sales_price_index, S.REPEAT_SALES_PRICE_INDEX, WAREHOUSE),
 ]
 
 
