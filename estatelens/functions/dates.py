@@ -40,3 +40,9 @@ def month_start(col: Column | str) -> Column:
     """The first day of the date's month."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

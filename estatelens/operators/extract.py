@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.functions.dates import utc_date
 from estatelens.functions.numbers import parse_card_number
 from estatelens.session import ship_package, spread_rows
 from estatelens.functions.text import UNKNOWN
@@ -185,7 +186,7 @@ def extract_listings(pages: DataFrame, card_rows: DataFrame, prefix: str = SOURC
         parse_card_number(F.col("area_text")).alias("area_sqm"),
         parse_card_number(F.col("bedrooms_text")).alias("bedrooms"),
         parse_card_number(F.col("bathrooms_text")).alias("bathrooms"),
-        F.to_date(F.col("fetched_at")).alias("listing_date"),
+        utc_date(F.col("fetched_at")).alias("listing_date"),
         F.col("href").alias("source_url"),
     )
 

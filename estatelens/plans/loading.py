@@ -31,9 +31,10 @@ class QualityGateError(RuntimeError):
 
 
 def run_timestamp(batch_id: int, at: str = "03:15:00") -> str:
-    """The run time of a drop: its day at `at` UTC."""
+    """The run time of a drop: its day at `at` UTC (with an explicit
+    offset, so it means the same instant in any session time zone)."""
     d = str(batch_id)
-    return f"{d[:4]}-{d[4:6]}-{d[6:]} {at}"
+    return f"{d[:4]}-{d[4:6]}-{d[6:]} {at}+00:00"
 
 
 @dataclass
