@@ -22,6 +22,22 @@ from estatelens.functions.dates import month_start
 from estatelens.schemas import WAREHOUSE_SCHEMAS
 from estatelens.session import checkpoint_root
 
+def _stored(col: str, dtype: str) -> Column:
+    """`col` cast to its stored type; a value that does not fit fails the
+    job (ANSI mode raises on its own; the guard also covers sessions that
+    turned ANSI off, where the cast would quietly give null)."""
+    c = F.col(col)
+    cast = c.cast(dtype)
+    if dtype == "int":
+        overflow = (c >= 2147483648) | (c <= -2147483649)
+    else:
+        overflow = cast.isNull()
+    return F.when(
+        c.isNotNull() & overflow,
+        F.raise_error(F.concat(F.lit(f"{col} does not fit {dtype}: "), c.cast("string"))),
+    ).otherwise(cast).cast(dtype)
+
+
 def cast_for_storage(clean: DataFrame) -> DataFrame:
     """Clean values in their stored types: money and area rounded half away
     from zero to 2 places (the ratio from the unrounded price and area),
@@ -36,11 +52,11 @@ def cast_for_storage(clean: DataFrame) -> DataFrame:
         "district",
         "property_type",
         "listing_date",
-        F.col("price_egp").cast("decimal(14,2)").alias("price_egp"),
-        F.col("area_sqm").cast("decimal(10,2)").alias("area_sqm"),
-        F.col("price_per_sqm").cast("decimal(14,2)").alias("price_per_sqm"),
-        F.col("bedrooms").cast("int").alias("bedrooms"),
-        F.col("bathrooms").cast("int").alias("bathrooms"),
+        _stored("price_egp", "decimal(14,2)").alias("price_egp"),
+        _stored("area_sqm", "decimal(10,2)").alias("area_sqm"),
+        _stored("price_per_sqm", "decimal(14,2)").alias("price_per_sqm"),
+        _stored("bedrooms", "int").alias("bedrooms"),
+        _stored("bathrooms", "int").alias("bathrooms"),
     )
 
 
