@@ -96,7 +96,8 @@ def contaminated_spans(docs: DataFrame, items: DataFrame) -> DataFrame:
             ).alias("near"),
         ),
     )
-    found = texts.join(hits, "text_md5")
+    # The texts are too large to sort; the hits are hashed instead.
+    found = texts.join(hits.hint("shuffle_hash"), "text_md5")
     found = found.select("text_md5", "hits", words_of(F.col("text")).alias("words"))
     found = found.select("text_md5", F.inline(around))
     start = F.col("place") - F.col("offset")
