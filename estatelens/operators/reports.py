@@ -463,27 +463,15 @@ def approx_price_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_distinct_listings_by_city(
-    enriched: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct listings per city and month from a HyperLogLog++ sketch.
+def approx_distinct_listings_by_city(enriched: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct listings per city and month from a theta sketch, in one pass.
 
-    Small groups, where the sketch's register collisions would show as an
-    off-by-one, are recounted exactly; the recount reads only the rows of
-    groups the sketch already found small."""
+    A sketch keeps 2^log_entries hashes: up to so many listings the count is
+    exact, beyond that it is off by about 1%."""
     keyed = enriched.select("city", month_start("observed_date").alias("month"), "listing_id")
-    est = keyed.groupBy("city", "month").agg(
-        F.approx_count_distinct("listing_id", rsd).alias("est")
-    )
-    small = est.where(F.col("est") < exact_below).select("city", "month")
-    exact = (
-        keyed.join(small, ["city", "month"], "left_semi")
-        .distinct()
-        .groupBy("city", "month")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["city", "month"], "left").select(
-        "city", "month", F.coalesce("exact", "est").cast("double").alias("approx_listings")
+    sketch = F.theta_sketch_agg("listing_id", log_entries)
+    return keyed.groupBy("city", "month").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("approx_listings")
     )
 
 

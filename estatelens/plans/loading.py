@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +93,12 @@ def _check_drop(raw_drop: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+def _is_overflow(exc: PySparkException) -> bool:
+    """Whether a job failed because of the drop's own values; all other errors
+    may pass on the next try, so they aren't recorded against the drop."""
+    return any(sign in str(exc) for sign in ("OUT_OF_RANGE", "OVERFLOW"))
+
+
 def load_drop(
     store: WarehouseStore,
     raw_drop: DataFrame,
@@ -119,10 +126,15 @@ def load_drop(
     except DropValidationError as exc:
         return failed(str(exc), exc=exc)
     if missing_urls:
-        exc = DropValidationError("source_url is required for every listing")
+        exc = DropValidationError(f"drop {batch_id}: {missing_urls} rows without a URL")
         return failed(str(exc), exc=exc)
     clean = normalize_listing_drops(raw_drop, validate=False)
-    merged = merge_drop(store.tables(), clean, run_ts, store.next_ids)
+    try:
+        merged = merge_drop(store.tables(), clean, run_ts, store.next_ids)
+    except PySparkException as exc:
+        if not _is_overflow(exc):
+            raise
+        return failed("a value is too large for its column", exc=exc)
     try:
         if merged.processed == 0:
             return failed("nothing to load", exc=QualityGateError("no listing was loaded"))
@@ -132,6 +144,10 @@ def load_drop(
                 "constraint violations", merged.processed,
                 exc=QualityGateError("staged rows break a NOT NULL rule"),
             )
+    except PySparkException as exc:
+        if not _is_overflow(exc):
+            raise
+        return failed("a value is too large for its column", exc=exc)
     finally:
         merged.release()
     store.publish(staging, changed)

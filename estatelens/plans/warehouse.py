@@ -196,8 +196,7 @@ def incremental_weekly_report_refresh(
 
     Affected weeks hold an observation the drop inserted or updated, or any
     observation of a listing whose city or type the drop changed.  The
-    report is stored partitioned by week, and only those week partitions are
-    rewritten."""
+    report's other weeks are copied as they are."""
     store = copy_of_warehouse(spark, folder)
     report_path = work_folder(spark, "weekly-report")
     before = R.weekly_price_per_sqm(R.price_history_enriched(*_star(store)))
@@ -223,16 +222,13 @@ def incremental_weekly_report_refresh(
     ).drop("week_start")
     tables = _star(store)
     refreshed = R.weekly_price_per_sqm(R.price_history_enriched(fact_in_weeks, *tables[1:]))
-    staged = work_folder(spark, "weekly-report-staged")
-    refreshed.write.mode("overwrite").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week_start")
-        .parquet(report_path)
-    )
-    return spark.read.parquet(report_path).select(
+    # A new version of the report: stored weeks the drop left alone, and the
+    # affected ones anew.  An affected week without any ratio left disappears.
+    stored = spark.read.parquet(report_path)
+    untouched = stored.join(affected, "week_start", "left_anti").select(refreshed.columns)
+    version = work_folder(spark, "weekly-report")
+    untouched.unionByName(refreshed).write.partitionBy("week_start").parquet(version)
+    return spark.read.parquet(version).select(
         "week_start", "city", "property_type", "avg_price_per_sqm"
     )
 

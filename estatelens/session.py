@@ -45,12 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     On a cluster this must be set (a folder every executor and the driver
-    share).  Only when it is unset, as in local tests, a private folder is
-    created and registered as the checkpoint directory."""
+    share), else an error is raised.  Only a local session, as in tests, gets a
+    private folder, which is registered as the checkpoint directory."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="estatelens-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
