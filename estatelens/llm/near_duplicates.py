@@ -155,8 +155,9 @@ def near_links(codes: np.ndarray, groups: np.ndarray, radius: int, batch: int =
 
 def _group_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Links among the fingerprints of all groups in a partition."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
+    held = [batch for batch in batches if batch.num_rows]
+    if held:
+        table = pa.Table.from_batches(held)
         codes = table["fp"].to_numpy().view(np.uint64)
         _, groups = np.unique(table["part"].to_numpy(), return_inverse=True)
         turn = table["block"].to_numpy().astype(np.uint64) * np.uint64(16)
