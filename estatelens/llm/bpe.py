@@ -57,14 +57,13 @@ def read_ranks(path: str) -> tuple[bytes, ...]:
 
 class BytePairEncoder:
     """Encodes texts to token ids, packed as little-endian 32-bit integers, and
-    decodes them.  Up to twice `memory` pieces are remembered."""
+    decodes them.  `memory` bounds the number of remembered pieces."""
 
-    def __init__(self, tokens: tuple[bytes, ...], memory: int = 300_000):
+    def __init__(self, tokens: tuple[bytes, ...], memory: int = 400_000):
         self.tokens = tokens
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.memory = memory
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         self.fitting: dict[tuple[int, int], bool] = {}
         # The automaton takes strings: every byte stands for one Latin-1 letter.
         self.matches = ahocorasick.Automaton()
@@ -117,25 +116,20 @@ class BytePairEncoder:
                 at -= len(self.tokens[taken.pop()])
         return taken
 
-    def _remember(self, piece: str) -> bytes:
-        """The packed tokens of a piece that isn't among the recent ones."""
-        packed = self.older.get(piece)
-        if packed is None:
-            tokens = self.encode_piece(piece.encode())
-            packed = struct.pack(f"<{len(tokens)}I", *tokens)
-        if len(piece) <= 64:
-            if len(self.known) >= self.memory:  # forget what wasn't used for longest
-                self.older, self.known = self.known, {}
-            self.known[piece] = packed
-        return packed
-
     def encode(self, text: str) -> bytes:
         """The token ids of a text."""
-        pieces = split_pieces(text)
-        packed = [*map(self.known.get, pieces)]
-        if None in packed:
-            packed = [self._remember(piece) if ids is None else ids for piece, ids in zip(pieces, packed)]
-        return b"".join(packed)
+        known, ids = self.known, []
+        for piece in split_pieces(text):
+            packed = known.get(piece)
+            if packed is None:
+                tokens = self.encode_piece(piece.encode())
+                packed = struct.pack(f"<{len(tokens)}I", *tokens)
+                if len(piece) <= 64:
+                    if len(known) >= self.memory:
+                        known.clear()
+                    known[piece] = packed
+            ids.append(packed)
+        return b"".join(ids)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the token ids stand for."""
