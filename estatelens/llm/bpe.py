@@ -55,23 +55,69 @@ def read_ranks(path: str) -> tuple[bytes, ...]:
     return tuple(found[i] for i in range(len(found)))
 
 
+class _Pieces(dict):
+    """The packed ids of pieces: looking up an unknown one encodes it.
+
+    Pieces that are tokens themselves stay; at most `memory` others do."""
+
+    def __init__(self, encoder: BytePairEncoder, memory: int):
+        super().__init__()
+        self.encoder = encoder
+        self.memory = memory
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.encoder.encode_piece(piece.encode())
+        packed = struct.pack(f"<{len(tokens)}I", *tokens)
+        if len(piece) <= 64:
+            if len(self) >= self.memory + len(self.encoder.tokens):
+                single = {piece: ids for piece, ids in self.items() if len(ids) == 4}
+                self.clear()
+                self.update(single)
+            self[piece] = packed
+        return packed
+
+
+class _Fitting(dict):
+    """Whether two tokens stay apart when their bytes are merged, worked out at
+    the first lookup of the pair."""
+
+    def __init__(self, encoder: BytePairEncoder, memory: int):
+        super().__init__()
+        self.encoder = encoder
+        self.memory = memory
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= self.memory:
+            self.clear()
+        left, right = pair
+        tokens = self.encoder.tokens
+        fits = self[pair] = self.encoder.merge(tokens[left] + tokens[right]) == [left, right]
+        return fits
+
+
 class BytePairEncoder:
     """Encodes texts to token ids, packed as little-endian 32-bit integers, and
-    decodes them.  `memory` bounds the number of remembered pieces."""
+    decodes them.  `memory` bounds the number of remembered pieces, and that of
+    remembered token pairs; at the default both take up to 300 MB."""
 
-    def __init__(self, tokens: tuple[bytes, ...], memory: int = 400_000):
+    def __init__(self, tokens: tuple[bytes, ...], memory: int = 800_000):
         self.tokens = tokens
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.memory = memory
-        self.known: dict[str, bytes] = {}
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.known = _Pieces(self, memory)
+        self.fitting = _Fitting(self, memory)
+        self.length = [len(token) for token in tokens]
+        # The longest other token that each token begins with, -1 for none.
+        self.shorter = [
+            next((self.rank[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.rank), -1) for t in tokens
+        ]
         # The automaton takes strings: every byte stands for one Latin-1 letter.
         self.matches = ahocorasick.Automaton()
         for i, token in enumerate(tokens):
-            self.matches.add_word(token.decode("latin-1"), (len(token), i))
+            self.matches.add_word(token.decode("latin-1"), (len(token) - 1, i))
         self.matches.make_automaton()
 
-    def _merged(self, text: bytes) -> list[int]:
+    def merge(self, text: bytes) -> list[int]:
         """Tokens by plain merging, for the few bytes of two neighbours."""
         parts = [text[i : i + 1] for i in range(len(text))]
         while len(parts) > 1:
@@ -82,58 +128,46 @@ class BytePairEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.rank[part] for part in parts]
 
-    def _fit(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay apart when their bytes are merged."""
-        fits = self.fitting.get((left, right))
-        if fits is None:
-            if len(self.fitting) >= 4 * self.memory:
-                self.fitting.clear()
-            fits = self._merged(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.fitting[left, right] = fits
-        return fits
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """The tokens of one piece of the split pattern."""
         if (whole := self.rank.get(piece)) is not None:
             return [whole]
+        fitting, length, shorter = self.fitting, self.length, self.shorter
         end = len(piece)
-        starting: list[list[int]] = [[] for _ in range(end)]
-        for last, (length, token) in self.matches.iter(piece.decode("latin-1")):
-            starting[last - length + 1].append(token)  # shorter ones come first
-        at, taken = 0, []
-        tried = [len(choices) for choices in starting]  # choices left at each place
-        while at < end:
-            while tried[at]:
-                tried[at] -= 1
-                token = starting[at][tried[at]]
-                after = at + len(self.tokens[token])
-                # A place whose choices have run out leads nowhere.
-                if (after == end or tried[after]) and (not taken or self._fit(taken[-1], token)):
-                    taken.append(token)
-                    at = after
-                    break
-            else:
-                at -= len(self.tokens[taken.pop()])
-        return taken
+        longest = [-1] * end  # longer matches come later
+        for last, (before, token) in self.matches.iter(piece.decode("latin-1")):
+            longest[last - before] = token
+        at, taken, previous = 0, [], -1
+        dead = bytearray(end + 1)  # places whose choices have run out
+        token = longest[0]
+        while True:
+            after = at + length[token]
+            if not dead[after] and (previous < 0 or fitting[previous, token]):
+                taken.append(token)
+                if after == end:
+                    return taken
+                at, previous, token = after, token, longest[after]
+                continue
+            token = shorter[token]
+            while token < 0:
+                dead[at] = 1
+                last = taken.pop()
+                at -= length[last]
+                token = shorter[last]
+                previous = taken[-1] if taken else -1
 
     def encode(self, text: str) -> bytes:
         """The token ids of a text."""
-        known, ids = self.known, []
-        for piece in split_pieces(text):
-            packed = known.get(piece)
-            if packed is None:
-                tokens = self.encode_piece(piece.encode())
-                packed = struct.pack(f"<{len(tokens)}I", *tokens)
-                if len(piece) <= 64:
-                    if len(known) >= self.memory:
-                        known.clear()
-                    known[piece] = packed
-            ids.append(packed)
-        return b"".join(ids)
+        return b"".join(map(self.known.__getitem__, split_pieces(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
+        return bytes_of(ids, self.tokens)
+
+
+def bytes_of(ids: bytes, tokens: tuple[bytes, ...]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, struct.unpack(f"<{len(ids) // 4}I", ids)))
 
 
 @lru_cache(maxsize=1)
@@ -157,7 +191,7 @@ def decode_ids(ids: Column, tokens: tuple[bytes, ...]) -> Column:
 
     @F.pandas_udf("binary")
     def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(_encoder(tokens).decode)
+        return packed.map(lambda ids: bytes_of(ids, tokens))
 
     return decode(ids)
 
