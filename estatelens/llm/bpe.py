@@ -98,9 +98,9 @@ class _Fitting(dict):
 class BytePairEncoder:
     """Encodes texts to token ids, packed as little-endian 32-bit integers, and
     decodes them.  `memory` bounds the number of remembered pieces, and that of
-    remembered token pairs; at the default both take up to 300 MB."""
+    remembered token pairs; at the default both take up to 150 MB."""
 
-    def __init__(self, tokens: tuple[bytes, ...], memory: int = 800_000):
+    def __init__(self, tokens: tuple[bytes, ...], memory: int = 400_000):
         self.tokens = tokens
         self.rank = {token: i for i, token in enumerate(tokens)}
         self.memory = memory
@@ -201,5 +201,11 @@ def encode_documents(docs: DataFrame, tokens: tuple[bytes, ...]) -> DataFrame:
     bytes that the ids stand for) of every row of docs.  A null text is encoded
     as an empty one; other columns are ignored."""
     ship_package(docs.sparkSession)
-    encoded = docs.select("doc_id", encode_text(F.col("text"), tokens).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_ids(F.col("ids"), tokens).alias("decoded"))
+
+    # One function for both ways, so that each task needs one Python process only.
+    @F.pandas_udf("ids binary, decoded binary")
+    def both_ways(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(_encoder(tokens).encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(lambda packed: bytes_of(packed, tokens))})
+
+    return docs.select("doc_id", both_ways(text_of("text")).alias("found")).select("doc_id", "found.*")
