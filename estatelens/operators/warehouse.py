@@ -7,13 +7,14 @@ observation per listing and date is inserted or overwritten.  Nothing is
 deleted.
 
 The merge is pure DataFrame algebra; `estatelens.sources.warehouse` writes
-the result through a staging folder so that a failing drop leaves the
-published tables untouched.
+the result as new versions of the tables, so that a failing drop leaves the
+published ones untouched.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,22 +115,9 @@ def resolve_foreign_keys(
 class DropMerge:
     """The warehouse after one drop, before it is published."""
 
-    dim_location: DataFrame
-    dim_property_type: DataFrame
-    dim_listing: DataFrame
-    fact_months: DataFrame  # fact rows of the touched months only
-    touched_months: list[str]
+    tables: dict[str, DataFrame]  # of the fact only the months the drop touches
     fact_changes: DataFrame  # touched fact rows with action insert/update
     listing_changes: DataFrame  # listing_id, inserted, dims_changed
-    processed: int
-    new_counts: dict[str, int]
-    next_ids: dict[str, int]
-    persisted: tuple = ()
-
-    def release(self) -> None:
-        """Drop the cached intermediate frames of this merge."""
-        for df in self.persisted:
-            df.unpersist()
 
 
 def fact_month(col: str = "observed_date") -> Column:
@@ -145,16 +133,10 @@ ID_COLUMNS = {
 }
 
 
-def next_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """One past the largest id of each table, in one job."""
-    parts = [
-        tables[t].agg(F.max(c).alias("top")).select(F.lit(t).alias("table"), "top")
-        for t, c in ID_COLUMNS.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {t: int(top or 0) + 1 for t, top in union.collect()}
+def next_free_id(tables: dict[str, DataFrame]) -> int:
+    """One past the largest id of the given warehouse tables, in one job."""
+    ids = [rows.select(F.col(ID_COLUMNS[name]).alias("id")) for name, rows in tables.items()]
+    return next_id(reduce(DataFrame.unionByName, ids), "id")
 
 
 def assign_ids_by_kind(keys: DataFrame, starts: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
@@ -189,218 +171,108 @@ def assign_ids_by_kind(keys: DataFrame, starts: dict[str, int]) -> tuple[DataFra
     return numbered.select("kind", "key", (F.col("_mid") + shift).cast("bigint").alias("id")), counts
 
 
-_SEP = "\u0001"
-
+def with_listing_ids(rows: DataFrame, dim_listing: DataFrame, first_id: int) -> DataFrame:
+    """A drop's rows with the id of their listing: the stored one for a known
+    URL, else a new one.  `inserted` tells which."""
+    # The drop is small next to the dimension, so the semi join is a broadcast
+    # and the dimension itself is never shuffled.
+    stored = dim_listing.join(rows.select("source_url"), "source_url", "left_semi")
+    return (
+        rows.join(listing_ids_by_url(stored), "source_url", "left")
+        .withColumn("inserted", F.col("listing_id").isNull())
+        .withColumn("listing_id", F.coalesce("listing_id", F.lit(first_id) + F.col("row_no")))
+    )
 
-def merge_drop(
-    tables: dict[str, DataFrame], clean: DataFrame, run_ts: str, ids: dict[str, int] | None = None
-) -> DropMerge:
-    """Merge one drop's clean rows (one per URL) into the four tables.
 
-    `ids` are the next free ids per table when the caller tracks them (a
-    replay does); otherwise they are read from the tables."""
-    ts = F.lit(run_ts).cast("timestamp")
-    stored = cast_for_storage(clean).withColumn("_month", fact_month("listing_date")).cache()
-    per_month = stored.groupBy("_month").count().collect()
-    touched_months = sorted(m for m, _ in per_month)
-    processed = sum(n for _, n in per_month)
-    ids = dict(ids) if ids else next_ids(tables)
-
-    dim_location = tables["dim_location"]
-    dim_type = tables["dim_property_type"]
-    dim_listing = tables["dim_listing"]
-    fact = tables["fact_price_history"]
-    fact_in_months = fact.where(fact_month().isin(touched_months))
-
-    first_resolved = resolve_foreign_keys(stored, dim_location, dim_type, dim_listing).persist()
-    resolved = first_resolved
-    known_obs = resolved.where(F.col("listing_id").isNotNull()).select(
-        "source_url", "listing_id", F.col("listing_date").alias("observed_date")
-    )
-    stored_keys = fact_in_months.select("listing_id", "observed_date").distinct()
-    known_new_obs = known_obs.join(stored_keys, ["listing_id", "observed_date"], "left_anti")
-    new_keys = (
-        new_locations(stored, dim_location)
-        .select(F.lit("dim_location").alias("kind"), F.concat_ws(_SEP, "city", "district").alias("key"))
-        .unionByName(
-            new_property_types(stored, dim_type).select(
-                F.lit("dim_property_type").alias("kind"), F.col("property_type").alias("key")
-            )
-        )
-        .unionByName(
-            resolved.where(F.col("listing_id").isNull()).select(
-                F.lit("dim_listing").alias("kind"), F.col("source_url").alias("key")
-            )
-        )
-        .unionByName(
-            resolved.where(F.col("listing_id").isNull())
-            .select("source_url")
-            .unionByName(known_new_obs.select("source_url"))
-            .select(F.lit("fact_price_history").alias("kind"), F.col("source_url").alias("key"))
-        )
+def _with_new_members(dim: DataFrame, rows: DataFrame, keys: list[str], id_column: str, new_id: Column, ts: Column):
+    """A dimension with the keys of `rows` that it lacks.  A new member takes
+    the smallest new id among its rows."""
+    added = (
+        rows.join(dim.select(*keys), keys, "left_anti")
+        .groupBy(*keys)
+        .agg(F.min(new_id).alias(id_column))
+        .withColumn("created_at", ts)
     )
-    numbered, new_counts = assign_ids_by_kind(new_keys, ids)
+    return dim.unionByName(added)
 
-    def ids_of(kind: str, name: str) -> DataFrame:
-        return numbered.where(F.col("kind") == kind).select(F.col("key"), F.col("id").alias(name))
 
-    added_locations = ids_of("dim_location", "location_id").select(
-        "location_id",
-        F.split(F.col("key"), _SEP).getItem(0).alias("city"),
-        F.split(F.col("key"), _SEP).getItem(1).alias("district"),
-        ts.alias("created_at"),
-    )
-    added_types = ids_of("dim_property_type", "property_type_id").select(
-        "property_type_id", F.col("key").alias("property_type"), ts.alias("created_at")
-    )
-    if new_counts.get("dim_location"):
-        dim_location = dim_location.unionByName(added_locations)
-    if new_counts.get("dim_property_type"):
-        dim_type = dim_type.unionByName(added_types)
-    if new_counts.get("dim_location") or new_counts.get("dim_property_type"):
-        resolved = resolve_foreign_keys(
-            stored, dim_location, dim_type, dim_listing
-        )
+def merge_drop(tables: dict[str, DataFrame], rows: DataFrame, run_ts: str, first_id: int) -> DropMerge:
+    """Merge one drop into the four tables.
 
-    rows = (
-        resolved.join(
-            ids_of("dim_listing", "new_listing_id").withColumnRenamed("key", "source_url"),
-            "source_url",
-            "left",
-        )
-        .withColumn("inserted", F.col("listing_id").isNull())
-        .withColumn("listing_id", F.coalesce("listing_id", "new_listing_id"))
-        .drop("new_listing_id")
-        .persist()
+    `rows` are the drop's rows in stored types, one per URL, each with its
+    listing (see `with_listing_ids`) and a number `row_no` that never changes
+    when the rows are read again.  Every new id is `first_id` plus the number of
+    the row that needs it, so the four tables can be written independently.  Of
+    the fact table, `tables` needs to hold only the months of the drop's dates."""
+    ts = F.lit(run_ts).cast("timestamp")
+    new_id = F.lit(first_id) + F.col("row_no")
+    dim_listing, fact = tables["dim_listing"], tables["fact_price_history"]
+    dim_location = _with_new_members(
+        tables["dim_location"], rows, ["city", "district"], "location_id", new_id, ts
     )
-
-    incoming = rows.where(~F.col("inserted")).select(
-        "listing_id",
-        F.col("title").alias("n_title"),
-        F.col("location_id").alias("n_location_id"),
-        F.col("property_type_id").alias("n_property_type_id"),
-        F.col("area_sqm").alias("n_area_sqm"),
-        F.col("bedrooms").alias("n_bedrooms"),
-        F.col("bathrooms").alias("n_bathrooms"),
-        F.col("listing_date").alias("n_date"),
-        F.lit(True).alias("matched"),
+    dim_type = _with_new_members(
+        tables["dim_property_type"], rows, ["property_type"], "property_type_id", new_id, ts
     )
-    joined = dim_listing.join(incoming, "listing_id", "left")
-    m = F.coalesce(F.col("matched"), F.lit(False))
-    updated = joined.select(
-        "listing_id",
-        "source_listing_id",
-        "source_url",
-        F.when(m, F.col("n_title")).otherwise(F.col("title")).alias("title"),
-        F.when(m, F.col("n_location_id")).otherwise(F.col("location_id")).alias("location_id"),
-        F.when(m, F.col("n_property_type_id"))
-        .otherwise(F.col("property_type_id"))
-        .alias("property_type_id"),
-        F.when(m, F.col("n_area_sqm")).otherwise(F.col("area_sqm")).alias("area_sqm"),
-        F.when(m, F.col("n_bedrooms")).otherwise(F.col("bedrooms")).alias("bedrooms"),
-        F.when(m, F.col("n_bathrooms")).otherwise(F.col("bathrooms")).alias("bathrooms"),
-        "first_seen_date",
-        F.when(m, F.greatest("last_seen_date", "n_date"))
-        .otherwise(F.col("last_seen_date"))
-        .alias("last_seen_date"),
-        "created_at",
-        F.when(m, ts).otherwise(F.col("updated_at")).alias("updated_at"),
+    location_ids = dim_location.groupBy("city", "district").agg(F.min("location_id").alias("location_id"))
+    type_ids = dim_type.groupBy("property_type").agg(F.min("property_type_id").alias("property_type_id"))
+    resolved = rows.join(location_ids, ["city", "district"]).join(type_ids, "property_type")
+
+    overwritten = ("title", "location_id", "property_type_id", "area_sqm", "bedrooms", "bathrooms")
+    incoming = resolved.where(~F.col("inserted")).select(
+        "listing_id", F.struct(*overwritten, "listing_date").alias("new")
     )
-    inserted = rows.where(F.col("inserted")).select(
-        "listing_id",
-        "source_listing_id",
-        "source_url",
-        "title",
-        "location_id",
-        "property_type_id",
-        "area_sqm",
-        "bedrooms",
-        "bathrooms",
-        F.col("listing_date").alias("first_seen_date"),
-        F.col("listing_date").alias("last_seen_date"),
-        ts.alias("created_at"),
-        ts.alias("updated_at"),
+    matched = F.col("new").isNotNull()
+    changed = {c: F.when(matched, F.col(f"new.{c}")).otherwise(F.col(c)) for c in overwritten}
+    changed["last_seen_date"] = F.greatest("last_seen_date", "new.listing_date")
+    changed["updated_at"] = F.when(matched, ts).otherwise(F.col("updated_at"))
+    updated = dim_listing.join(incoming, "listing_id", "left").withColumns(changed).drop("new")
+    inserted = resolved.where("inserted").withColumns(
+        {
+            "first_seen_date": F.col("listing_date"),
+            "last_seen_date": F.col("listing_date"),
+            "created_at": ts,
+            "updated_at": ts,
+        }
     )
-    new_dim_listing = updated.unionByName(inserted)
 
-    previous = dim_listing.select(
-        "listing_id",
-        F.col("location_id").alias("o_location_id"),
-        F.col("property_type_id").alias("o_property_type_id"),
-    )
-    listing_changes = rows.join(previous, "listing_id", "left").select(
-        "listing_id",
-        "inserted",
-        (
-            ~F.col("inserted")
-            & (
-                ~F.col("location_id").eqNullSafe(F.col("o_location_id"))
-                | ~F.col("property_type_id").eqNullSafe(F.col("o_property_type_id"))
-            )
-        ).alias("dims_changed"),
+    before = dim_listing.select("listing_id", F.struct("location_id", "property_type_id").alias("before"))
+    after = F.struct("location_id", "property_type_id")
+    listing_changes = (
+        before.join(resolved.select("listing_id", "inserted", after.alias("after")), "listing_id", "right")
+        .select("listing_id", "inserted", (~F.col("inserted") & (F.col("before") != F.col("after"))).alias("dims_changed"))
     )
 
-    # Price history: one observation per (listing, listing_date).  A stored
-    # key can only sit in the month of its own date, so matching within the
-    # touched months is complete.
-    obs = rows.select(
-        "source_url",
+    # One observation per listing and date.  A stored one can only lie in the
+    # month of its own date, so looking in the drop's months is complete.
+    observed = rows.select(
         "listing_id",
         F.col("listing_date").alias("observed_date"),
-        F.col("price_egp").alias("n_price"),
-        F.col("price_per_sqm").alias("n_ratio"),
+        F.struct("price_egp", "price_per_sqm").alias("new"),
+        new_id.alias("price_history_id"),
     )
-    existing = fact_in_months.join(
-        obs.select("listing_id", "observed_date", "n_price", "n_ratio", F.lit(True).alias("hit")),
-        ["listing_id", "observed_date"],
-        "left",
+    key = ["listing_id", "observed_date"]
+    known = fact.join(observed.drop("price_history_id"), key, "left")
+    repeated = fact.join(observed.select(*key), key, "left_semi").select(*key)
+    added = observed.join(repeated, key, "left_anti").select(
+        "price_history_id", *key, "new.*", ts.alias("created_at"), F.lit("insert").alias("action")
     )
-    hit = F.coalesce(F.col("hit"), F.lit(False))
-    updated_fact = existing.select(
+    hit = F.col("new").isNotNull()
+    months = known.select(
         "price_history_id",
-        "listing_id",
-        "observed_date",
-        F.when(hit, F.col("n_price")).otherwise(F.col("price_egp")).alias("price_egp"),
-        F.when(hit, F.col("n_ratio")).otherwise(F.col("price_per_sqm")).alias("price_per_sqm"),
+        *key,
+        *[F.when(hit, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ("price_egp", "price_per_sqm")],
         "created_at",
-        hit.alias("_updated"),
-        F.lit(False).alias("_inserted"),
-    )
-    inserted_fact = obs.join(
-        ids_of("fact_price_history", "price_history_id").withColumnRenamed("key", "source_url"),
-        "source_url",
-    ).select(
-        "price_history_id",
-        "listing_id",
-        "observed_date",
-        F.col("n_price").alias("price_egp"),
-        F.col("n_ratio").alias("price_per_sqm"),
-        ts.alias("created_at"),
-        F.lit(False).alias("_updated"),
-        F.lit(True).alias("_inserted"),
-    )
-    months = updated_fact.unionByName(inserted_fact)
-    fact_changes = months.where(F.col("_updated") | F.col("_inserted")).select(
-        "price_history_id",
-        "listing_id",
-        "observed_date",
-        "price_egp",
-        "price_per_sqm",
-        F.when(F.col("_inserted"), F.lit("insert")).otherwise(F.lit("update")).alias("action"),
-    )
-    after = {k: ids[k] + new_counts.get(k, 0) for k in ids}
+        F.when(hit, F.lit("update")).alias("action"),
+    ).unionByName(added)
     return DropMerge(
-        dim_location=dim_location,
-        dim_property_type=dim_type,
-        dim_listing=new_dim_listing,
-        fact_months=months.drop("_updated", "_inserted"),
-        touched_months=touched_months,
-        fact_changes=fact_changes,
+        tables={
+            "dim_location": dim_location,
+            "dim_property_type": dim_type,
+            "dim_listing": updated.unionByName(inserted.select(updated.columns)),
+            "fact_price_history": months.drop("action"),
+        },
+        fact_changes=months.where(F.col("action").isNotNull()).drop("created_at"),
         listing_changes=listing_changes,
-        processed=processed,
-        new_counts=new_counts,
-        next_ids=after,
-        persisted=(stored, first_resolved, rows, numbered),
     )
 
 
@@ -485,19 +357,14 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select(*CHECK_COLUMNS)
 
 
-def describe_schemas() -> list[tuple]:
-    """(table_name, position, column_name, data_type, nullable) for every
-    column of the four tables, in declared order."""
+def schema_table(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of the given warehouse tables, in stored order.
+    Parquet columns are always nullable, so `nullable` is the declared rule."""
     rows = []
-    for name, schema in WAREHOUSE_SCHEMAS.items():
-        for pos, f in enumerate(schema.fields, start=1):
-            rows.append((name, pos, f.name, f.dataType.simpleString(), f.nullable))
-    return rows
-
-
-def schema_table(spark: SparkSession) -> DataFrame:
-    """The declared columns of the four tables as a DataFrame."""
+    for name, table in tables.items():
+        rules = WAREHOUSE_SCHEMAS[name]
+        for position, field in enumerate(table.schema, start=1):
+            rows.append((name, position, field.name, field.dataType.simpleString(), rules[field.name].nullable))
     return spark.createDataFrame(
-        describe_schemas(),
-        "table_name string, position int, column_name string, data_type string, nullable boolean",
+        rows, "table_name string, position int, column_name string, data_type string, nullable boolean"
     )

@@ -2,7 +2,7 @@
 of every drop in order.
 
 Each load validates the drop eagerly, merges it (`operators.warehouse`),
-stages the result, checks it, and only then publishes.  The load log under
+writes new versions of the tables, checks them, and only then publishes.  The load log under
 the warehouse root records every drop, so a restarted replay resumes after
 the last recorded drop, and reloading a drop is harmless (it only moves
 `updated_at`).
@@ -11,6 +11,7 @@ the last recorded drop, and reloading a drop is harmless (it only moves
 from __future__ import annotations
 
 import datetime
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -23,7 +24,8 @@ from estatelens.operators.normalize import (
     require_columns,
     url_missing,
 )
-from estatelens.operators.warehouse import DropMerge, merge_drop
+from estatelens.operators.warehouse import cast_for_storage, fact_month, merge_drop, with_listing_ids
+from estatelens.schemas import WAREHOUSE_TABLES
 from estatelens.sources.warehouse import FACT, WarehouseStore
 
 
@@ -46,21 +48,21 @@ class LoadResult:
     raw_rows: int
     clean_rows: int
     processed: int
-    staging: str | None = None
+    changes: str | None = None
 
     def fact_changes(self, spark: SparkSession) -> DataFrame:
         """Fact rows the load inserted or updated (none for a failed load)."""
-        if self.staging is None:
+        if self.changes is None:
             return spark.createDataFrame([], FACT_CHANGES_SCHEMA)
-        return spark.read.parquet(f"{self.staging}/_fact_changes")
+        return spark.read.parquet(f"{self.changes}/facts")
 
     def listing_changes(self, spark: SparkSession) -> DataFrame:
         """Listings the load inserted or matched (none for a failed load)."""
-        if self.staging is None:
+        if self.changes is None:
             return spark.createDataFrame(
                 [], "listing_id bigint, inserted boolean, dims_changed boolean"
             )
-        return spark.read.parquet(f"{self.staging}/_listing_changes")
+        return spark.read.parquet(f"{self.changes}/listings")
 
 
 FACT_CHANGES_SCHEMA = (
@@ -69,23 +71,6 @@ FACT_CHANGES_SCHEMA = (
 )
 
 
-def _stage(
-    store: WarehouseStore, merged: DropMerge, keep_changes: bool
-) -> tuple[str, list[str], int]:
-    """Write the tables the drop changed to a staging folder; also returns
-    the count of staged rows breaking a NOT NULL rule."""
-    tables = {"dim_listing": merged.dim_listing, FACT: merged.fact_months}
-    if merged.new_counts.get("dim_location"):
-        tables["dim_location"] = merged.dim_location
-    if merged.new_counts.get("dim_property_type"):
-        tables["dim_property_type"] = merged.dim_property_type
-    staging, violations = store.stage(tables)
-    if keep_changes:
-        merged.fact_changes.write.mode("overwrite").parquet(f"{staging}/_fact_changes")
-        merged.listing_changes.write.mode("overwrite").parquet(f"{staging}/_listing_changes")
-    return staging, list(tables), violations
-
-
 def _check_drop(raw_drop: DataFrame) -> tuple[int, int]:
     """Row count and missing-URL count of a drop, in one job."""
     require_columns(raw_drop)
@@ -107,10 +92,10 @@ def load_drop(
     raise_on_failure: bool = True,
     keep_changes: bool = False,
 ) -> LoadResult:
-    """Validate, merge, stage, check and publish one drop.
+    """Validate, merge, write, check and publish one drop.
 
-    With `keep_changes`, the touched fact rows and listings are kept in the
-    staging folder (see LoadResult.fact_changes)."""
+    With `keep_changes`, the touched fact rows and listings are kept beside the
+    drop's clean rows (see LoadResult.fact_changes)."""
     run_ts = run_ts or run_timestamp(batch_id)
     raw_rows = 0
 
@@ -128,34 +113,46 @@ def load_drop(
     if missing_urls:
         exc = DropValidationError(f"drop {batch_id}: {missing_urls} rows without a URL")
         return failed(str(exc), exc=exc)
-    clean = normalize_listing_drops(raw_drop, validate=False)
+    folder = f"{store.root}/_drops/{uuid.uuid4().hex}"
+    clean = cast_for_storage(normalize_listing_drops(raw_drop, validate=False))
     try:
-        merged = merge_drop(store.tables(), clean, run_ts, store.next_ids)
+        # Written once and read back, so that the row numbers stay as they are.
+        clean.withColumn("row_no", F.monotonically_increasing_id()).write.parquet(folder)
     except PySparkException as exc:
         if not _is_overflow(exc):
             raise
         return failed("a value is too large for its column", exc=exc)
+    rows = store.spark.read.parquet(folder)
+    rows = with_listing_ids(rows, store.read("dim_listing"), store.next_id).persist()
     try:
-        if merged.processed == 0:
+        per_month = (
+            rows.groupBy(fact_month("listing_date"))
+            .agg(F.count(F.lit(1)), F.max("row_no"))
+            .collect()
+        )
+        processed = sum(n for _, n, _ in per_month)
+        if not processed:
             return failed("nothing to load", exc=QualityGateError("no listing was loaded"))
-        staging, changed, violations = _stage(store, merged, keep_changes)
+        months = [month for month, _, _ in per_month]
+        tables = {t: store.read(t, months) for t in WAREHOUSE_TABLES}
+        merged = merge_drop(tables, rows, run_ts, store.next_id)
+        version, violations = store.write_version(merged.tables)
         if violations:
             return failed(
-                "constraint violations", merged.processed,
-                exc=QualityGateError("staged rows break a NOT NULL rule"),
+                "constraint violations", processed,
+                exc=QualityGateError("merged rows break a NOT NULL rule"),
             )
-    except PySparkException as exc:
-        if not _is_overflow(exc):
-            raise
-        return failed("a value is too large for its column", exc=exc)
+        if keep_changes:
+            merged.fact_changes.write.parquet(f"{folder}-changes/facts")
+            merged.listing_changes.write.parquet(f"{folder}-changes/listings")
     finally:
-        merged.release()
-    store.publish(staging, changed)
-    store.next_ids = merged.next_ids
+        rows.unpersist()
     result = LoadResult(
-        batch_id, "loaded", None, raw_rows, merged.processed, merged.processed, staging
+        batch_id, "loaded", None, raw_rows, processed, processed,
+        f"{folder}-changes" if keep_changes else None,
     )
-    store.record(_log_row(result, run_ts))
+    next_id = store.next_id + max(top for _, _, top in per_month) + 1
+    store.publish(version, list(merged.tables), months, next_id, _log_row(result, run_ts))
     return result
 
 

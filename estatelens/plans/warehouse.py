@@ -88,14 +88,13 @@ def check_warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the four tables in a fresh warehouse (twice: the second run
-    changes nothing) and describe their columns."""
+    """Complete a warehouse that has only the landed dimensions, and describe
+    the columns of its four tables as they were written."""
     store = WarehouseStore(spark, work_folder(spark, "warehouse"))
+    landed = warehouse_tables(spark, folder)
+    store.initialize_from({t: rows for t, rows in landed.items() if t != FACT})
     store.create_missing()
-    store.create_missing()
-    described = W.schema_table(spark)
-    present = [t for t in ("dim_location", "dim_property_type", "dim_listing", FACT) if store.exists(t)]
-    return described.where(F.col("table_name").isin(present))
+    return W.schema_table(spark, store.tables())
 
 
 # ---- one drop ----------------------------------------------------------
@@ -244,19 +243,9 @@ def _star(store: WarehouseStore):
 
 # ---- every drop, in order ----------------------------------------------
 
-_REPLAYED: dict[tuple[str, str], WarehouseStore] = {}
-
-
 def replayed_warehouse(spark: SparkSession, folder: str) -> WarehouseStore:
-    """A copy of the landed warehouse with every drop loaded in batch order.
-
-    The replay is kept for the session, so the jobs below share one run;
-    calling it again resumes from the load log and loads nothing new."""
-    key = (spark.sparkContext.applicationId, folder)
-    store = _REPLAYED.get(key)
-    if store is None:
-        store = copy_of_warehouse(spark, folder)
-        _REPLAYED[key] = store
+    """A copy of the landed warehouse with every drop loaded in batch order."""
+    store = copy_of_warehouse(spark, folder)
     replay_drops(store, raw_listings(spark, folder))
     return store
 

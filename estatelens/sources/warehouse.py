@@ -1,23 +1,23 @@
-"""The star schema as Parquet folders, with staged, all-or-nothing publishing.
+"""The star schema as Parquet folders, published all or nothing.
 
 Layout under a warehouse root:
 
-    dim_location/  dim_property_type/  dim_listing/
-    fact_price_history/observed_month=yyyy-MM/
-    _staging/<run>/...      merged tables of one drop, written before publishing
-    _loads/                 one row per drop: published or failed, and why
+    dim_location/version=<v>/  dim_property_type/version=<v>/  dim_listing/version=<v>/
+    fact_price_history/observed_month=yyyy-MM/version=<v>/
+    _drops/<v>/             the clean rows of one drop and what they changed
+    _loads/                 one row per drop: loaded or failed, why, and the
+                            versions that make up the warehouse since then
 
-A drop is merged into new versions of the tables, which are written to a
-staging folder first.  Any failure up to there (bad data, a value that
-overflows its stored type) leaves the published tables untouched.  Then the
-dimensions are replaced from staging and only the fact months the drop
-touched are rewritten (dynamic partition overwrite).  A crash while
-publishing is repaired by loading the same drop again: a reload changes
-nothing but `updated_at`.
-"""
+A load never touches published files.  It writes new versions: of the
+dimensions, and of the fact months that the drop's dates lie in.  Then it appends
+one row to the load log, and only that makes them current.  A crash at any
+moment before leaves the warehouse as it was.  Older versions stay readable for
+queries that are still running; delete them when none is.  One loader at a
+time may write to a warehouse."""
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatelens.operators.warehouse import fact_month, next_free_id
 from estatelens.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 FACT = "fact_price_history"
-MONTH_COLUMN = "observed_month"
+# The month of facts without a date, which only a damaged warehouse has.
+NO_MONTH = "none"
 
 LOAD_LOG_SCHEMA = T.StructType(
     [
@@ -43,10 +45,18 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("run_ts", T.TimestampType()),
     ]
 )
+# What a log row adds about the warehouse: its place in the log, the current
+# version of each dimension and fact month, and the next id that is free.
+_STATE_FIELDS = [
+    T.StructField("position", T.LongType()),
+    T.StructField("versions", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("next_id", T.LongType()),
+]
+_LOG_FILE_SCHEMA = T.StructType(LOAD_LOG_SCHEMA.fields + _STATE_FIELDS)
 
 
-def _month_of(col: str = "observed_date"):
-    return F.date_format(F.trunc(F.col(col), "month"), "yyyy-MM")
+def _observed_month():
+    return F.coalesce(fact_month(), F.lit(NO_MONTH))
 
 
 class WarehouseStore:
@@ -55,128 +65,124 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Next free id per table, tracked across loads of one process; None
-        # means "read from the tables".
-        self.next_ids: dict[str, int] | None = None
-        self._done: set[int] | None = None
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        # The log is read once per store object and then kept up to date.
+        self._position = 0
+        self._versions: dict[str, str] | None = None
+        self._next_id = 1
+        self._done: set[int] = set()
+
+    def _state(self) -> dict[str, str]:
+        """The current version by table name, or by fact_price_history/month."""
+        if self._versions is None:
+            self._versions = {}
+            log = self._log()
+            self._done = {r[0] for r in log.where("batch_id IS NOT NULL").select("batch_id").distinct().collect()}
+            last = log.agg(F.max(F.struct("position", "next_id")), F.max_by("versions", "position")).first()
+            if last[0] is not None:
+                (self._position, self._next_id), self._versions = last[0], last[1]
+        return self._versions
+
+    @property
+    def next_id(self) -> int:
+        """An id that no table uses yet, nor any larger one."""
+        self._state()
+        return self._next_id
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
-
-    def read(self, table: str) -> DataFrame:
-        schema = WAREHOUSE_SCHEMAS[table]
-        if table == FACT:
-            full = T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, T.StringType())])
-            return self.spark.read.schema(full).parquet(self.path(table)).drop(MONTH_COLUMN)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return table in self._state()
+
+    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
+        """The current rows of a table; of the fact, only those of `months`
+        (yyyy-MM) if given, whose folders alone are then read."""
+        schema, versions = WAREHOUSE_SCHEMAS[table], self._state()
+        base = f"{self.root}/{table}"
+        if table != FACT:
+            return self.spark.read.schema(schema).parquet(f"{base}/version={versions[table]}")
+        folders = [
+            f"{base}/observed_month={key.split('/')[1]}/version={version}"
+            for key, version in sorted(versions.items())
+            if key.startswith(f"{FACT}/") and (months is None or key.split("/")[1] in months)
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in WAREHOUSE_TABLES}
 
-    def _write(self, table: str, df: DataFrame, path: str, mode: str = "overwrite") -> None:
-        cols = [f.name for f in WAREHOUSE_SCHEMAS[table].fields]
+    def write_version(self, tables: dict[str, DataFrame]) -> tuple[str, int]:
+        """Write new versions of tables, without making them current.  Returns
+        the version and the number of rows that break a NOT NULL rule."""
+        version = uuid.uuid4().hex
+        # The tables are independent, so their write jobs run concurrently.
+        with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+            return version, sum(pool.map(lambda t: self._write(t, tables[t], version), tables))
+
+    def _write(self, table: str, rows: DataFrame, version: str) -> int:
+        fields = WAREHOUSE_SCHEMAS[table].fields
+        broken = reduce(lambda a, b: a | b, [F.col(f.name).isNull() for f in fields if not f.nullable])
+        seen = Observation(f"{table}-{version}")
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        rows = rows.observe(seen, F.count_if(broken).alias("broken"))
+        base = f"{self.root}/{table}"
         if table == FACT:
-            (
-                df.select(*cols)
-                .withColumn(MONTH_COLUMN, _month_of())
-                .write.mode(mode)
-                .partitionBy(MONTH_COLUMN)
-                .parquet(path)
-            )
+            rows = rows.withColumns({"observed_month": _observed_month(), "version": F.lit(version)})
+            rows.write.mode("append").partitionBy("observed_month", "version").parquet(base)
         else:
-            df.select(*cols).write.mode(mode).parquet(path)
+            rows.write.parquet(f"{base}/version={version}")
+        return int(seen.get["broken"] or 0)
+
+    def publish(self, version: str, tables: list[str], months: list[str], next_id: int, log_row: dict) -> None:
+        """Make a written version current for dimensions and fact months, by
+        one row in the load log."""
+        keys = [*tables, *[f"{FACT}/{month}" for month in months]]
+        self.record(log_row, self._state() | dict.fromkeys(keys, version), next_id)
 
     def create_missing(self) -> list[str]:
         """Create each absent table empty, with its fixed schema; existing
-        tables are never truncated.  Returns the tables created."""
-        created = []
-        for table in WAREHOUSE_TABLES:
-            if not self.exists(table):
-                empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
-                self._write(table, empty, self.path(table), mode="ignore")
-                created.append(table)
-        return created
+        tables keep their rows.  Returns the tables created."""
+        absent = [t for t in WAREHOUSE_TABLES if not self.exists(t)]
+        if absent:
+            self.initialize_from({t: self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in absent})
+        return absent
 
     def initialize_from(self, tables: dict[str, DataFrame]) -> None:
         """Land existing tables (e.g. a snapshot) as the starting warehouse."""
-        for table in WAREHOUSE_TABLES:
-            df = tables[table].select(
-                *[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields]
-            )
-            self._write(table, df, self.path(table))
-
-    def stage(self, merged: dict[str, DataFrame]) -> tuple[str, int]:
-        """Write merged tables (the fact holding only touched months) to a
-        fresh staging folder.  Returns the folder and the number of staged
-        rows that break a NOT NULL rule, counted while writing."""
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-
-        def write(item) -> int:
-            table, df = item
-            required = [f.name for f in WAREHOUSE_SCHEMAS[table].fields if not f.nullable]
-            observation = Observation(f"not_null_{table}")
-            checked = df.observe(
-                observation,
-                F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])).alias("bad"),
-            )
-            self._write(table, checked, f"{staging}/{table}")
-            return int(observation.get.get("bad") or 0)
-
-        # The tables are independent, so their write jobs run concurrently.
-        with ThreadPoolExecutor(max_workers=len(merged) or 1) as pool:
-            violations = sum(pool.map(write, merged.items()))
-        return staging, violations
-
-    def publish(self, staging: str, tables: list[str]) -> None:
-        """Replace dimensions from staging; rewrite only the staged months
-        of the fact table."""
-        with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
-            list(pool.map(lambda t: self._publish_one(staging, t), tables))
-
-    def _publish_one(self, staging: str, table: str) -> None:
-        if table == FACT:
-            full = T.StructType(
-                WAREHOUSE_SCHEMAS[FACT].fields + [T.StructField(MONTH_COLUMN, T.StringType())]
-            )
-            staged = self.spark.read.schema(full).parquet(f"{staging}/{FACT}")
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(MONTH_COLUMN)
-                .parquet(self.path(FACT))
-            )
-        else:
-            staged = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(f"{staging}/{table}")
-            staged.write.mode("overwrite").parquet(self.path(table))
+        version, _ = self.write_version(tables)
+        months = []
+        if FACT in tables:
+            months = [r[0] for r in tables[FACT].select(_observed_month()).distinct().collect()]
+        next_id = max(self.next_id, next_free_id(tables))
+        self.publish(version, list(tables), months, next_id, {"status": "created"})
 
     # ---- load log -------------------------------------------------------
-    def log_path(self) -> str:
-        return f"{self.root}/_loads"
-
-    def record(self, row: dict) -> None:
-        df = self.spark.createDataFrame(
-            [tuple(row.get(f.name) for f in LOAD_LOG_SCHEMA.fields)], LOAD_LOG_SCHEMA
-        )
-        df.coalesce(1).write.mode("append").parquet(self.log_path())
-        if self._done is not None:
+    def record(self, row: dict, versions: dict[str, str] | None = None, next_id: int | None = None) -> None:
+        """Append a row to the load log; without `versions`, the warehouse
+        stays as it is."""
+        state = {
+            "run_ts": datetime.datetime.now(datetime.timezone.utc),
+            "versions": versions or self._state(),
+            "next_id": next_id or self.next_id,
+            "position": self._position + 1,
+        }
+        line = state | row
+        df = self.spark.createDataFrame([tuple(line.get(f.name) for f in _LOG_FILE_SCHEMA)], _LOG_FILE_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
+        self._position, self._versions, self._next_id = line["position"], line["versions"], line["next_id"]
+        if row.get("batch_id") is not None:
             self._done.add(row["batch_id"])
 
-    def load_log(self) -> DataFrame:
+    def _log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path())
+            return self.spark.read.schema(_LOG_FILE_SCHEMA).parquet(f"{self.root}/_loads")
         except AnalysisException:
-            return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
+            return self.spark.createDataFrame([], _LOG_FILE_SCHEMA)
+
+    def load_log(self) -> DataFrame:
+        """One row for every load of a drop."""
+        return self._log().where("batch_id IS NOT NULL").select(*LOAD_LOG_SCHEMA.names)
 
     def done_batches(self) -> set[int]:
-        """Drops already published or rejected (a restart skips them).
-        The log is read once per store object and then kept up to date."""
-        if self._done is None:
-            self._done = {r[0] for r in self.load_log().select("batch_id").distinct().collect()}
+        """Drops already loaded or rejected (a restart skips them)."""
+        self._state()
         return set(self._done)
