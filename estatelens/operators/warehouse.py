@@ -171,47 +171,45 @@ def assign_ids_by_kind(keys: DataFrame, starts: dict[str, int]) -> tuple[DataFra
     return numbered.select("kind", "key", (F.col("_mid") + shift).cast("bigint").alias("id")), counts
 
 
-def with_listing_ids(rows: DataFrame, dim_listing: DataFrame, first_id: int) -> DataFrame:
+def with_listing_ids(rows: DataFrame, dim_listing: DataFrame) -> DataFrame:
     """A drop's rows with the id of their listing: the stored one for a known
-    URL, else a new one.  `inserted` tells which."""
+    URL, else the row's `new_id`.  `inserted` tells which."""
     # The drop is small next to the dimension, so the semi join is a broadcast
     # and the dimension itself is never shuffled.
     stored = dim_listing.join(rows.select("source_url"), "source_url", "left_semi")
     return (
         rows.join(listing_ids_by_url(stored), "source_url", "left")
         .withColumn("inserted", F.col("listing_id").isNull())
-        .withColumn("listing_id", F.coalesce("listing_id", F.lit(first_id) + F.col("row_no")))
+        .withColumn("listing_id", F.coalesce("listing_id", "new_id"))
     )
 
 
-def _with_new_members(dim: DataFrame, rows: DataFrame, keys: list[str], id_column: str, new_id: Column, ts: Column):
+def _with_new_members(dim: DataFrame, rows: DataFrame, keys: list[str], id_column: str) -> DataFrame:
     """A dimension with the keys of `rows` that it lacks.  A new member takes
     the smallest new id among its rows."""
     added = (
         rows.join(dim.select(*keys), keys, "left_anti")
         .groupBy(*keys)
-        .agg(F.min(new_id).alias(id_column))
-        .withColumn("created_at", ts)
+        .agg(F.min("new_id").alias(id_column), F.min("loaded_at").alias("created_at"))
     )
     return dim.unionByName(added)
 
 
-def merge_drop(tables: dict[str, DataFrame], rows: DataFrame, run_ts: str, first_id: int) -> DropMerge:
+def merge_drop(tables: dict[str, DataFrame], rows: DataFrame) -> DropMerge:
     """Merge one drop into the four tables.
 
     `rows` are the drop's rows in stored types, one per URL, each with its
-    listing (see `with_listing_ids`) and a number `row_no` that never changes
-    when the rows are read again.  Every new id is `first_id` plus the number of
-    the row that needs it, so the four tables can be written independently.  Of
-    the fact table, `tables` needs to hold only the months of the drop's dates."""
-    ts = F.lit(run_ts).cast("timestamp")
-    new_id = F.lit(first_id) + F.col("row_no")
+    listing (see `with_listing_ids`), the load's time `loaded_at`, and a `new_id`
+    that no table uses and that stays the same when the rows are read again.  A
+    new member of any table takes the id of the row that needs it, so the four
+    tables can be written independently.  Of the fact table, `tables` needs to
+    hold only the months of the drop's dates."""
     dim_listing, fact = tables["dim_listing"], tables["fact_price_history"]
     dim_location = _with_new_members(
-        tables["dim_location"], rows, ["city", "district"], "location_id", new_id, ts
+        tables["dim_location"], rows, ["city", "district"], "location_id"
     )
     dim_type = _with_new_members(
-        tables["dim_property_type"], rows, ["property_type"], "property_type_id", new_id, ts
+        tables["dim_property_type"], rows, ["property_type"], "property_type_id"
     )
     location_ids = dim_location.groupBy("city", "district").agg(F.min("location_id").alias("location_id"))
     type_ids = dim_type.groupBy("property_type").agg(F.min("property_type_id").alias("property_type_id"))
@@ -219,19 +217,19 @@ def merge_drop(tables: dict[str, DataFrame], rows: DataFrame, run_ts: str, first
 
     overwritten = ("title", "location_id", "property_type_id", "area_sqm", "bedrooms", "bathrooms")
     incoming = resolved.where(~F.col("inserted")).select(
-        "listing_id", F.struct(*overwritten, "listing_date").alias("new")
+        "listing_id", F.struct(*overwritten, "listing_date", "loaded_at").alias("new")
     )
     matched = F.col("new").isNotNull()
     changed = {c: F.when(matched, F.col(f"new.{c}")).otherwise(F.col(c)) for c in overwritten}
     changed["last_seen_date"] = F.greatest("last_seen_date", "new.listing_date")
-    changed["updated_at"] = F.when(matched, ts).otherwise(F.col("updated_at"))
+    changed["updated_at"] = F.when(matched, F.col("new.loaded_at")).otherwise(F.col("updated_at"))
     updated = dim_listing.join(incoming, "listing_id", "left").withColumns(changed).drop("new")
     inserted = resolved.where("inserted").withColumns(
         {
             "first_seen_date": F.col("listing_date"),
             "last_seen_date": F.col("listing_date"),
-            "created_at": ts,
-            "updated_at": ts,
+            "created_at": F.col("loaded_at"),
+            "updated_at": F.col("loaded_at"),
         }
     )
 
@@ -248,13 +246,14 @@ def merge_drop(tables: dict[str, DataFrame], rows: DataFrame, run_ts: str, first
         "listing_id",
         F.col("listing_date").alias("observed_date"),
         F.struct("price_egp", "price_per_sqm").alias("new"),
-        new_id.alias("price_history_id"),
+        F.col("new_id").alias("price_history_id"),
+        F.col("loaded_at").alias("created_at"),
     )
     key = ["listing_id", "observed_date"]
-    known = fact.join(observed.drop("price_history_id"), key, "left")
+    known = fact.join(observed.select(*key, "new"), key, "left")
     repeated = fact.join(observed.select(*key), key, "left_semi").select(*key)
     added = observed.join(repeated, key, "left_anti").select(
-        "price_history_id", *key, "new.*", ts.alias("created_at"), F.lit("insert").alias("action")
+        "price_history_id", *key, "new.*", "created_at", F.lit("insert").alias("action")
     )
     hit = F.col("new").isNotNull()
     months = known.select(

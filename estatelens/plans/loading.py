@@ -115,19 +115,24 @@ def load_drop(
         return failed(str(exc), exc=exc)
     folder = f"{store.root}/_drops/{uuid.uuid4().hex}"
     clean = cast_for_storage(normalize_listing_drops(raw_drop, validate=False))
+    written = clean.withColumn("row_no", F.monotonically_increasing_id())
     try:
         # Written once and read back, so that the row numbers stay as they are.
-        clean.withColumn("row_no", F.monotonically_increasing_id()).write.parquet(folder)
+        written.write.parquet(folder)
     except PySparkException as exc:
         if not _is_overflow(exc):
             raise
         return failed("a value is too large for its column", exc=exc)
-    rows = store.spark.read.parquet(folder)
-    rows = with_listing_ids(rows, store.read("dim_listing"), store.next_id).persist()
+    # The load's time and first id become columns here, so that the merge's code
+    # is the same for every drop and Spark compiles it once.
+    rows = store.spark.read.schema(written.schema).parquet(folder).withColumns(
+        {"new_id": F.lit(store.next_id) + F.col("row_no"), "loaded_at": F.lit(run_ts).cast("timestamp")}
+    )
+    rows = with_listing_ids(rows, store.read("dim_listing")).persist()
     try:
         per_month = (
             rows.groupBy(fact_month("listing_date"))
-            .agg(F.count(F.lit(1)), F.max("row_no"))
+            .agg(F.count(F.lit(1)), F.max("new_id"))
             .collect()
         )
         processed = sum(n for _, n, _ in per_month)
@@ -135,7 +140,7 @@ def load_drop(
             return failed("nothing to load", exc=QualityGateError("no listing was loaded"))
         months = [month for month, _, _ in per_month]
         tables = {t: store.read(t, months) for t in WAREHOUSE_TABLES}
-        merged = merge_drop(tables, rows, run_ts, store.next_id)
+        merged = merge_drop(tables, rows)
         version, violations = store.write_version(merged.tables)
         if violations:
             return failed(
@@ -151,7 +156,7 @@ def load_drop(
         batch_id, "loaded", None, raw_rows, processed, processed,
         f"{folder}-changes" if keep_changes else None,
     )
-    next_id = store.next_id + max(top for _, _, top in per_month) + 1
+    next_id = max(top for _, _, top in per_month) + 1
     store.publish(version, list(merged.tables), months, next_id, _log_row(result, run_ts))
     return result
 

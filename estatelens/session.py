@@ -25,6 +25,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         SparkSession.builder.master(master)
         .appName("estatelens")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        # A load of a drop compiles about 150 pieces of code, the next one the same.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
