@@ -123,7 +123,7 @@ def near_links(codes: np.ndarray, groups: np.ndarray, radius: int, batch: int =
     found.link(beside, beside + 1)
     levels = _levels(codes, groups)
     top_of = np.searchsorted(levels[-1][4], groups)
-    size = np.diff(np.r_[levels[-1][2], len(levels[-2][4])]) if len(levels) > 1 else np.ones(1)
+    size = np.bincount(top_of)
     asking = np.flatnonzero(size[top_of] > 1)
     for at in range(0, len(asking), batch):
         item = asking[at : at + batch]

@@ -10,6 +10,7 @@ import struct
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -100,6 +101,25 @@ def test_crowded_groups_lose_no_link(spark):
     assert {r.root for r in roots.collect()} == {min(near)} and roots.count() == len(near) - 1
 
 
+def test_small_groups_beside_a_large_one_lose_no_link():
+    rng = random.Random(9)
+    codes, groups = [], []
+    for group, size in enumerate([rng.randint(3, 10) for _ in range(200)] + [400]):
+        centre = rng.getrandbits(64)
+        near = {centre ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(size)}
+        codes += near
+        groups += [group] * len(near)
+    expected = list(range(len(codes)))
+    for i, a in enumerate(codes):
+        for j in range(groups.index(groups[i]), i):
+            if (a ^ codes[j]).bit_count() <= 3 and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    found = near_duplicates.Components(len(codes))
+    found.link(*near_duplicates.near_links(np.array(codes, np.uint64), np.array(groups), 3))
+    assert found.settle().tolist() == expected
+
+
 def test_contamination_equals_brute_force(spark, docs, rows, none):
     items = [(1, rows[0][1]), (1, rows[0][1]), (2, "lazy " + rows[5][1]), (3, "THE of w3"), (4, None), (5, "..."), (6, "one")]
     windows: dict[tuple[str, ...], set[str]] = {}
