@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -69,6 +70,17 @@ def test_repeated_bytes_equal_brute_force(docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_copies_of_one_text_are_spread_out():
+    text = " ".join(f"word{i}" for i in range(100)).encode()
+    copies = pa.RecordBatch.from_pydict({"id": range(64), "key": [7] * 64, "text": [text] * 64})
+    blocks = pa.Table.from_batches(repeats._segment_blocks(16)([copies])).to_pylist()
+    known = [b for b in blocks if b["segments"] is None]
+    assert len(known) == 63 and len({b["bucket"] for b in known}) > 8
+    told = pa.RecordBatch.from_pylist([{"id": b["id"], "key": 7, "text": text, "codes": b["codes"]} for b in known])
+    spans = pa.Table.from_batches(repeats._segment_rows([told]))
+    assert len(spans) == len(set(spans["anchor"].to_pylist())) == 63
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, none):
     def simhash(text: str | None) -> int:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
