@@ -215,7 +215,7 @@ def predict_types(indexer, model, rows: DataFrame) -> DataFrame:
 
 
 def property_type_from_title(sightings: DataFrame) -> DataFrame:
-    """Predict the type of clean sightings whose type is Unknown from their
+    """Predict the type of sightings whose cleaned type is Unknown from their
     title, with a classifier trained on the sightings that have one."""
     known = sightings.where(F.col("property_type") != UNKNOWN)
     unknown = sightings.where(F.col("property_type") == UNKNOWN)

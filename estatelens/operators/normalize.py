@@ -142,6 +142,17 @@ def clean_sightings(raw: DataFrame, validate: bool = True) -> DataFrame:
     )
 
 
+def clean_titles_and_types(raw: DataFrame) -> DataFrame:
+    """Cleaned title and property type of every raw row, whatever its other
+    values and its drop are like."""
+    return spread_rows(raw).select(
+        "ingest_seq",
+        "batch_id",
+        clean_text("title", UNTITLED).alias("title"),
+        clean_text("property_type", UNKNOWN).alias("property_type"),
+    )
+
+
 def latest_per_key(rows: DataFrame, keys: list[Column | str], key_names: list[str]) -> DataFrame:
     """Keep, per key, the row with the greatest listing_date, then
     source_url (case-sensitive), then ingest_seq."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import models as M
-from estatelens.operators.normalize import clean_sightings
+from estatelens.operators.normalize import clean_titles_and_types
 from estatelens.plans.reports import current_listing_prices, price_history_enriched
 from estatelens.sources.tables import raw_listings, read_table
 
@@ -40,8 +40,8 @@ def price_per_sqm_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def property_type_from_title(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted property type of sightings that lack one, from their titles."""
-    return M.property_type_from_title(clean_sightings(raw_listings(spark, folder)))
+    """Predicted property type of all sightings that lack one, from their titles."""
+    return M.property_type_from_title(clean_titles_and_types(raw_listings(spark, folder)))
 
 
 def near_duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:

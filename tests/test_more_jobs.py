@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import models as M
 from estatelens.operators import reports as Rop
-from estatelens.operators.normalize import clean_sightings, normalize_listing_drops
+from estatelens.operators.normalize import clean_listing_text, clean_sightings, normalize_listing_drops
 from estatelens.plans import models as PM
 from estatelens.plans import reports as R
 from estatelens.plans import warehouse as W
@@ -139,6 +139,16 @@ def test_type_classifier_held_out_accuracy(spark, sf001):
     assert accuracy > 0.8
 
 
+def test_every_sighting_without_a_type_gets_a_prediction(spark, sf001):
+    cleaned = clean_listing_text(raw_listings(spark, sf001)).where("column_name = 'property_type'")
+    untyped = {r.raw_text for r in cleaned.where("clean_text = 'Unknown'").collect()}
+    raw = raw_listings(spark, sf001).select("ingest_seq", "property_type").toPandas()
+    expected = [r.ingest_seq for r in raw.itertuples() if r.property_type in untyped]
+    got = PM.property_type_from_title(spark, sf001).toPandas()
+    assert sorted(got.ingest_seq) == sorted(expected)
+    assert got.predicted_type.notna().all()
+
+
 def test_near_duplicates_are_groups_not_pairs(spark, sf001):
     got = PM.near_duplicate_listings(spark, sf001).toPandas()
     assert got.listing_id.is_unique
