@@ -236,24 +236,25 @@ def property_type_from_title(sightings: DataFrame) -> DataFrame:
 def near_duplicate_listings(listing: DataFrame, location: DataFrame, ptype: DataFrame) -> DataFrame:
     """Listings stored under different URLs that share a property
     signature: city, district, type, title words, area to the square metre
-    and room counts.  One row per listing of such a group, with the group's
+    and room counts.  A location or type without a row of its own is told
+    apart by its id.  One row per listing of such a group, with the group's
     smallest listing id as its id; pairs are never formed."""
     words = F.array_join(
         F.array_sort(F.array_distinct(F.split(F.trim(F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]+", " ")), " "))),
         " ",
     )
     rows = (
-        listing.join(location.select("location_id", "city", "district"), "location_id")
-        .join(ptype.select("property_type_id", "property_type"), "property_type_id")
+        listing.join(location.select("location_id", "city", "district"), "location_id", "left")
+        .join(ptype.select("property_type_id", "property_type"), "property_type_id", "left")
         .select(
             "listing_id",
             "source_url",
             F.sha2(
                 F.concat_ws(
                     "\u0001",
-                    "city",
-                    "district",
-                    "property_type",
+                    F.coalesce("city", F.concat(F.lit("\u0002"), "location_id"), F.lit("")),
+                    F.coalesce("district", F.lit("")),
+                    F.coalesce("property_type", F.concat(F.lit("\u0002"), "property_type_id"), F.lit("")),
                     words,
                     F.coalesce(F.round(F.col("area_sqm")).cast("string"), F.lit("")),
                     F.coalesce(F.col("bedrooms").cast("string"), F.lit("")),

@@ -157,6 +157,19 @@ def test_near_duplicates_are_groups_not_pairs(spark, sf001):
         assert len(g) == g.group_size.iloc[0] and gid == g.listing_id.min()
 
 
+def test_near_duplicates_without_a_known_location_or_type(spark):
+    rows = [(1, "a", 1, 1), (2, "b", 1, 1), (3, "c", 8, 1), (4, "d", 8, 1), (5, "e", 9, 1), (6, "f", None, 7), (7, "g", None, 7)]
+    listing = spark.createDataFrame(
+        [(*r, "Flat", 90.0, 2, 1) for r in rows],
+        "listing_id int, source_url string, location_id int, property_type_id int, title string, "
+        "area_sqm double, bedrooms int, bathrooms int",
+    )
+    location = spark.createDataFrame([(1, "Cairo", "Maadi")], "location_id int, city string, district string")
+    ptype = spark.createDataFrame([(1, "Apartment")], "property_type_id int, property_type string")
+    got = M.near_duplicate_listings(listing, location, ptype).collect()
+    assert {r.listing_id: r.group_id for r in got} == {1: 1, 2: 1, 3: 3, 4: 3, 6: 6, 7: 6}
+
+
 def test_forecast_extends_each_city(spark, sf001):
     got = PM.price_per_sqm_forecast(spark, sf001).toPandas()
     assert set(got.groupby("city").horizon.apply(lambda h: tuple(sorted(h)))) == {(1, 2, 3, 4)}
