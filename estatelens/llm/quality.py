@@ -70,14 +70,14 @@ def _fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-4, steps:
 
 
 def learn_quality(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, dictionary_bytes: int = 1 << 19, page_bytes: int = 2000
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, dictionary_bytes: int = 1 << 19, piece_bytes: int = 2000
 ) -> QualityModel:
     """A model from a bounded sample of labelled texts.
 
     docs needs doc_id and text, labels doc_id and quality (1 good, 0 bad).  Of
     the labelled ids, the `sample_rows` with the smallest hashes are used: one
-    half fills the dictionaries, with at most `page_bytes` from each text, the
-    other calibrates the score.  Rows without an id, text or label teach
+    half fills the dictionaries, with pieces of `piece_bytes` from all parts of the
+    texts in random order, the other calibrates the score.  Rows without an id, text or label teach
     nothing; without any labelled text every score is 0.5."""
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
@@ -93,8 +93,10 @@ def learn_quality(
     shown, held = sample.iloc[::2], sample.iloc[1::2]
 
     def joined(quality: int) -> bytes:
-        pages = [t[:page_bytes] for t in shown.loc[shown["quality"] == quality, "text"]]
-        return b"\n".join(pages)[:dictionary_bytes]
+        texts = shown.loc[shown["quality"] == quality, "text"]
+        pieces = [t[at : at + piece_bytes] for t in texts for at in range(0, len(t), piece_bytes)]
+        order = np.random.default_rng(0).permutation(len(pieces))
+        return b"\n".join(pieces[i] for i in order)[:dictionary_bytes]
 
     good, bad = joined(1), joined(0)
     if not len(held):

@@ -244,6 +244,12 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert quality.score_quality(odd, quality.learn_quality(docs, labels.limit(0))).where("score = 0.5").count() == 2
 
 
+def test_dictionaries_hold_later_parts_of_texts(spark):
+    docs = spark.createDataFrame([(i, "word " * 900 + "closing remark") for i in range(4)], "doc_id long, text string")
+    model = quality.learn_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert b"closing remark" in model.good
+
+
 def test_pipeline_keeps_the_columns_until_the_last_stage(spark, data_root):
     import corpus_pipeline
 
