@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm import (
     bpe,
+    centroids,
     contamination,
     fingerprints,
     language,
@@ -15,7 +16,9 @@ from estatelens.llm import (
     page_text,
     quality,
     repeats,
+    secrets,
     shards,
+    whitening,
 )
 from estatelens.llm.common import text_of, written
 from estatelens.sources.tables import read_table
@@ -163,3 +166,36 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("doc_id") % 50 == 0, F.col("n_near")).alias("n_near"),
         F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy"),
     ).drop("copy")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    written_kinds = ("assign", "access", "hex")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    general = F.filter("spans", lambda s: s["kind"].isin(*written_kinds))
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in written_kinds],
+        F.sha2(joined(general), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    found = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the digest of its centroid."""
+    found = centroids.cluster_embeddings(read_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
