@@ -18,9 +18,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelens.functions.dates import month_start
-from estatelens.schemas import WAREHOUSE_SCHEMAS
+from estatelens.schemas import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS, WAREHOUSE_SCHEMAS
 from estatelens.session import checkpoint_root
 
 def _stored(col: str, dtype: str) -> Column:
@@ -39,8 +40,8 @@ def _stored(col: str, dtype: str) -> Column:
     ).otherwise(cast).cast(dtype)
 
 
-def cast_for_storage(clean: DataFrame) -> DataFrame:
-    """Clean values in their stored types: money and area rounded half away
+def cast_for_storage(clean: DataFrame, *others: str) -> DataFrame:
+    """Clean values in their stored types, and `others` as they are: money and area rounded half away
     from zero to 2 places (the ratio from the unrounded price and area),
     room counts truncated toward zero.  Under ANSI mode a value too large for
     its type fails the job instead of becoming null."""
@@ -58,6 +59,7 @@ def cast_for_storage(clean: DataFrame) -> DataFrame:
         _stored("price_per_sqm", "decimal(14,2)").alias("price_per_sqm"),
         _stored("bedrooms", "int").alias("bedrooms"),
         _stored("bathrooms", "int").alias("bathrooms"),
+        *others,
     )
 
 
@@ -115,7 +117,7 @@ def resolve_foreign_keys(
 class DropMerge:
     """The warehouse after one drop, before it is published."""
 
-    tables: dict[str, DataFrame]  # of the fact only the months the drop touches
+    tables: dict[str, DataFrame]  # of listings and facts only the parts it touches
     fact_changes: DataFrame  # touched fact rows with action insert/update
     listing_changes: DataFrame  # listing_id, inserted, dims_changed
 
@@ -125,17 +127,9 @@ def fact_month(col: str = "observed_date") -> Column:
     return F.date_format(month_start(col), "yyyy-MM")
 
 
-ID_COLUMNS = {
-    "dim_location": "location_id",
-    "dim_property_type": "property_type_id",
-    "dim_listing": "listing_id",
-    "fact_price_history": "price_history_id",
-}
-
-
 def next_free_id(tables: dict[str, DataFrame]) -> int:
     """One past the largest id of the given warehouse tables, in one job."""
-    ids = [rows.select(F.col(ID_COLUMNS[name]).alias("id")) for name, rows in tables.items()]
+    ids = [rows.select(F.col(PRIMARY_KEYS[name]).alias("id")) for name, rows in tables.items()]
     return next_id(reduce(DataFrame.unionByName, ids), "id")
 
 
@@ -172,18 +166,44 @@ def assign_ids_by_kind(keys: DataFrame, starts: dict[str, int]) -> tuple[DataFra
 
 
 def with_listing_ids(rows: DataFrame, dim_listing: DataFrame) -> DataFrame:
-    """A drop's rows with the id of their listing: the stored one for a known
-    URL, else the row's `new_id`.  `inserted` tells which."""
-    # The drop is small next to the dimension, so the semi join is a broadcast
+    """A load's rows with the id of their listing: the stored one for a known
+    URL, else the row's `url_id`.  `inserted` tells which."""
+    # The rows are few next to the dimension, so the semi join is a broadcast
     # and the dimension itself is never shuffled.
     stored = dim_listing.join(rows.select("source_url"), "source_url", "left_semi")
     return (
         rows.join(listing_ids_by_url(stored), "source_url", "left")
         .withColumn("inserted", F.col("listing_id").isNull())
-        .withColumn("listing_id", F.coalesce("listing_id", "new_id"))
+        .withColumn("listing_id", F.coalesce("listing_id", "url_id"))
     )
 
 
+LISTING_VALUES = ("title", "city", "district", "property_type", "area_sqm", "bedrooms", "bathrooms")
+
+
+def fold_listings(rows: DataFrame) -> DataFrame:
+    """One row for each listing, as if its rows had been loaded by `row_no`: the
+    site id and date of the first, the other values of the last (nulls too), and
+    the greatest date."""
+    first = F.min(F.struct("row_no", "source_listing_id", F.col("listing_date").alias("first_date")))
+    last = F.max(F.struct("row_no", *LISTING_VALUES))
+    folded = rows.groupBy("listing_id", "source_url", "inserted", "loaded_at").agg(
+        first.alias("first"), last.alias("last"), F.max("listing_date").alias("listing_date")
+    )
+    named = [F.col(f"last.{c}").alias(c) for c in LISTING_VALUES]
+    return folded.select(
+        "listing_id", "source_url", "inserted", "loaded_at", "first.source_listing_id", "first.first_date",
+        "listing_date", *named,
+    )
+
+
+def fold_observations(rows: DataFrame) -> DataFrame:
+    """One row for each listing and date, with the values of the last by `row_no`."""
+    last = F.max(F.struct("row_no", "price_egp", "price_per_sqm")).alias("last")
+    folded = rows.groupBy("listing_id", "listing_date", "loaded_at").agg(last, F.min("new_id").alias("new_id"))
+    return folded.select("listing_id", "listing_date", "loaded_at", "new_id", "last.price_egp", "last.price_per_sqm")
+
+
 def _with_new_members(dim: DataFrame, rows: DataFrame, keys: list[str], id_column: str) -> DataFrame:
     """A dimension with the keys of `rows` that it lacks.  A new member takes
     the smallest new id among its rows."""
@@ -195,15 +215,19 @@ def _with_new_members(dim: DataFrame, rows: DataFrame, keys: list[str], id_colum
     return dim.unionByName(added)
 
 
-def merge_drop(tables: dict[str, DataFrame], rows: DataFrame) -> DropMerge:
-    """Merge one drop into the four tables.
+def merge_rows(tables: dict[str, DataFrame], rows: DataFrame, repeated: bool = False) -> DropMerge:
+    """Merge the rows of one load into the four tables.
+
+    `rows` are in stored types, each with its listing (see `with_listing_ids`),
+    the load's time `loaded_at`, and a `new_id` that no table uses and that stays
+    the same when the rows are read again.  A new member of any table takes the id
+    of a row that needs it, so the four tables can be written independently.
 
-    `rows` are the drop's rows in stored types, one per URL, each with its
-    listing (see `with_listing_ids`), the load's time `loaded_at`, and a `new_id`
-    that no table uses and that stays the same when the rows are read again.  A
-    new member of any table takes the id of the row that needs it, so the four
-    tables can be written independently.  Of the fact table, `tables` needs to
-    hold only the months of the drop's dates."""
+    A drop has one row per URL.  With `repeated`, URLs may have many, which count
+    in the order of `row_no`.  Of the listings and facts, `tables` needs to hold
+    only the buckets and months that the rows fall into."""
+    listings = fold_listings(rows) if repeated else rows.withColumn("first_date", F.col("listing_date"))
+    observations = fold_observations(rows) if repeated else rows
     dim_listing, fact = tables["dim_listing"], tables["fact_price_history"]
     dim_location = _with_new_members(
         tables["dim_location"], rows, ["city", "district"], "location_id"
@@ -213,7 +237,7 @@ def merge_drop(tables: dict[str, DataFrame], rows: DataFrame) -> DropMerge:
     )
     location_ids = dim_location.groupBy("city", "district").agg(F.min("location_id").alias("location_id"))
     type_ids = dim_type.groupBy("property_type").agg(F.min("property_type_id").alias("property_type_id"))
-    resolved = rows.join(location_ids, ["city", "district"]).join(type_ids, "property_type")
+    resolved = listings.join(location_ids, ["city", "district"]).join(type_ids, "property_type")
 
     overwritten = ("title", "location_id", "property_type_id", "area_sqm", "bedrooms", "bathrooms")
     incoming = resolved.where(~F.col("inserted")).select(
@@ -226,7 +250,7 @@ def merge_drop(tables: dict[str, DataFrame], rows: DataFrame) -> DropMerge:
     updated = dim_listing.join(incoming, "listing_id", "left").withColumns(changed).drop("new")
     inserted = resolved.where("inserted").withColumns(
         {
-            "first_seen_date": F.col("listing_date"),
+            "first_seen_date": F.col("first_date"),
             "last_seen_date": F.col("listing_date"),
             "created_at": F.col("loaded_at"),
             "updated_at": F.col("loaded_at"),
@@ -241,8 +265,8 @@ def merge_drop(tables: dict[str, DataFrame], rows: DataFrame) -> DropMerge:
     )
 
     # One observation per listing and date.  A stored one can only lie in the
-    # month of its own date, so looking in the drop's months is complete.
-    observed = rows.select(
+    # month of its own date, so looking in the load's months is complete.
+    observed = observations.select(
         "listing_id",
         F.col("listing_date").alias("observed_date"),
         F.struct("price_egp", "price_per_sqm").alias("new"),
@@ -304,6 +328,40 @@ def describe_listings(
     )
 
 
+def new_violations(written: dict[str, DataFrame], first_id: int, loaded_at: Column) -> DataFrame:
+    """The rules that a load's new versions of tables break and the versions
+    before didn't: table_name, check_name and violations, without zeros.
+
+    New rows have ids from `first_id` on, and the load never changes the keys of
+    others.  So a rule is newly broken only where a new row shares its key, or
+    where a row that the load wrote refers to nothing.  All rules are checked in
+    one pass, with every key as 128 hash bits."""
+
+    def entry(table: str, check: str, keys: tuple[str, ...], new: Column, target: bool) -> Column:
+        hashes = [F.xxhash64(F.lit(seed), *keys).alias(f"key_{seed}") for seed in (1, 2)]
+        names = [F.lit(table).alias("table_name"), F.lit(check).alias("check_name")]
+        return F.struct(*names, *hashes, new.alias("new"), F.lit(target).alias("target"))
+
+    entries = []
+    for table, rows in written.items():
+        new = F.col(PRIMARY_KEYS[table]) >= first_id
+        of_load = new | (F.col("updated_at") == loaded_at) if "updated_at" in rows.columns else new
+        unique = UNIQUE_KEYS[table]
+        found = [entry(table, "primary_key", (PRIMARY_KEYS[table],), new, False)]
+        found.append(entry(table, "unique:" + ",".join(unique), unique, new, False))
+        for child, column, parent, target in FOREIGN_KEYS:
+            if table == child:
+                found.append(entry(child, f"foreign_key:{column}", (column,), of_load, False))
+            if table == parent:
+                found.append(entry(child, f"foreign_key:{column}", (target,), F.lit(False), True))
+        entries.append(rows.select(F.inline(F.array(*found))))
+    keys = reduce(DataFrame.unionByName, entries).groupBy("table_name", "check_name", "key_1", "key_2")
+    counts = keys.agg(F.count("*").alias("rows"), F.count_if("new").alias("new"), F.max("target").alias("target"))
+    refers = F.col("check_name").startswith("foreign_key")
+    broken = (F.col("new") > 0) & F.when(refers, ~F.col("target")).otherwise(F.col("rows") > 1)
+    return counts.where(broken).groupBy("table_name", "check_name").agg(F.sum("new").alias("violations"))
+
+
 CHECK_COLUMNS = ("table_name", "check_name", "violations")
 
 
@@ -311,8 +369,6 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every declared rule of the star schema as a violation count:
     not_null:<column>, primary_key, unique:<columns> and foreign_key:<column>,
     one row per table and check, zeros included."""
-    from estatelens.schemas import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
-
     parts = []
     for name, schema in WAREHOUSE_SCHEMAS.items():
         df = tables[name]
@@ -356,13 +412,13 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select(*CHECK_COLUMNS)
 
 
-def schema_table(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def schema_table(spark: SparkSession, tables: dict[str, T.StructType]) -> DataFrame:
     """One row per column of the given warehouse tables, in stored order.
     Parquet columns are always nullable, so `nullable` is the declared rule."""
     rows = []
     for name, table in tables.items():
         rules = WAREHOUSE_SCHEMAS[name]
-        for position, field in enumerate(table.schema, start=1):
+        for position, field in enumerate(table, start=1):
             rows.append((name, position, field.name, field.dataType.simpleString(), rules[field.name].nullable))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean"

@@ -24,8 +24,14 @@ from estatelens.operators.normalize import (
     require_columns,
     url_missing,
 )
-from estatelens.operators.warehouse import cast_for_storage, fact_month, merge_drop, with_listing_ids
-from estatelens.schemas import WAREHOUSE_TABLES
+from estatelens.operators.warehouse import (
+    cast_for_storage,
+    fact_month,
+    merge_rows,
+    new_violations,
+    with_listing_ids,
+)
+from estatelens.sources.csv import read_clean_listing_csv
 from estatelens.sources.warehouse import FACT, WarehouseStore
 
 
@@ -33,6 +39,14 @@ class QualityGateError(RuntimeError):
     """Raised when a load processed no listing."""
 
 
+class LoadRefusedError(QualityGateError):
+    """Raised when rows can't be loaded; the warehouse is then as before."""
+
+    def __init__(self, reason: str, rows: int = 0):
+        super().__init__(reason)
+        self.rows = rows
+
+
 def run_timestamp(batch_id: int, at: str = "03:15:00") -> str:
     """The run time of a drop: its day at `at` UTC (with an explicit
     offset, so it means the same instant in any session time zone)."""
@@ -113,52 +127,107 @@ def load_drop(
     if missing_urls:
         exc = DropValidationError(f"drop {batch_id}: {missing_urls} rows without a URL")
         return failed(str(exc), exc=exc)
+    clean = normalize_listing_drops(raw_drop, validate=False)
+    try:
+        loaded = _load_rows(store, clean, run_ts, keep_changes=keep_changes)
+    except LoadRefusedError as exc:
+        return failed(str(exc), exc.rows, exc)
+    result = LoadResult(
+        batch_id, "loaded", None, raw_rows, loaded.rows, loaded.rows, loaded.changes if keep_changes else None
+    )
+    store.publish(loaded.version, loaded.parts, loaded.next_id, _log_row(result, run_ts))
+    return result
+
+
+@dataclass
+class _WrittenLoad:
+    """A merge that is written and checked, but not yet current."""
+
+    version: str
+    parts: dict[str, list[str]]
+    next_id: int
+    rows: int
+    changes: str
+
+
+def _load_rows(
+    store: WarehouseStore, clean: DataFrame, run_ts: str, repeated: bool = False, keep_changes: bool = False
+) -> _WrittenLoad:
+    """Merge clean rows and write new versions of what they touch.  Raises
+    LoadRefusedError, with the warehouse as it was, when nothing is left to load
+    or the result would break a rule that held before.
+
+    With `repeated`, a URL may have several rows; they count in the order of the
+    column row_no."""
     folder = f"{store.root}/_drops/{uuid.uuid4().hex}"
-    clean = cast_for_storage(normalize_listing_drops(raw_drop, validate=False))
-    written = clean.withColumn("row_no", F.monotonically_increasing_id())
+    stored = cast_for_storage(clean, *(["row_no"] if repeated else []))
+    if not repeated:
+        stored = stored.withColumn("row_no", F.monotonically_increasing_id())
     try:
         # Written once and read back, so that the row numbers stay as they are.
-        written.write.parquet(folder)
+        stored.write.parquet(folder)
     except PySparkException as exc:
         if not _is_overflow(exc):
             raise
-        return failed("a value is too large for its column", exc=exc)
+        raise LoadRefusedError("a value is too large for its column") from exc
+    written = store.spark.read.schema(stored.schema).parquet(folder)
+    required = ("source_url", "title", "city", "district", "property_type", "listing_date", "price_egp")
+    incomplete = F.greatest(*[F.col(c).isNull() for c in required])
+    months, buckets, n_rows, top, n_incomplete = written.agg(
+        F.collect_set(fact_month("listing_date")),
+        F.collect_set(store.listing_bucket()),
+        F.count("*"),
+        F.max("row_no"),
+        F.count_if(incomplete),
+    ).first()
+    if not n_rows:
+        raise LoadRefusedError("nothing to load")
+    if n_incomplete:
+        raise LoadRefusedError(f"{n_incomplete} rows lack a required value", n_rows)
+    first_id, loaded_at = store.next_id, F.lit(run_ts).cast("timestamp")
     # The load's time and first id become columns here, so that the merge's code
     # is the same for every drop and Spark compiles it once.
-    rows = store.spark.read.schema(written.schema).parquet(folder).withColumns(
-        {"new_id": F.lit(store.next_id) + F.col("row_no"), "loaded_at": F.lit(run_ts).cast("timestamp")}
-    )
-    rows = with_listing_ids(rows, store.read("dim_listing")).persist()
+    rows = written.withColumns({"new_id": F.lit(first_id) + F.col("row_no"), "loaded_at": loaded_at})
+    if repeated:
+        rows = rows.join(rows.groupBy("source_url").agg(F.min("new_id").alias("url_id")), "source_url")
+    else:
+        rows = rows.withColumn("url_id", F.col("new_id"))
+    rows = with_listing_ids(rows, store.read("dim_listing", buckets)).persist()
+    touched = {"dim_location": [], "dim_property_type": [], "dim_listing": buckets, FACT: months}
     try:
-        per_month = (
-            rows.groupBy(fact_month("listing_date"))
-            .agg(F.count(F.lit(1)), F.max("new_id"))
-            .collect()
-        )
-        processed = sum(n for _, n, _ in per_month)
-        if not processed:
-            return failed("nothing to load", exc=QualityGateError("no listing was loaded"))
-        months = [month for month, _, _ in per_month]
-        tables = {t: store.read(t, months) for t in WAREHOUSE_TABLES}
-        merged = merge_drop(tables, rows)
-        version, violations = store.write_version(merged.tables)
-        if violations:
-            return failed(
-                "constraint violations", processed,
-                exc=QualityGateError("merged rows break a NOT NULL rule"),
-            )
+        merged = merge_rows({t: store.read(t, parts) for t, parts in touched.items()}, rows, repeated)
+        version = store.write_version(merged.tables)
         if keep_changes:
             merged.fact_changes.write.parquet(f"{folder}-changes/facts")
             merged.listing_changes.write.parquet(f"{folder}-changes/listings")
     finally:
         rows.unpersist()
-    result = LoadResult(
-        batch_id, "loaded", None, raw_rows, processed, processed,
-        f"{folder}-changes" if keep_changes else None,
-    )
-    next_id = max(top for _, _, top in per_month) + 1
-    store.publish(version, list(merged.tables), months, next_id, _log_row(result, run_ts))
-    return result
+    broken = new_violations(store.read_version(version, touched), first_id, loaded_at).collect()
+    if broken:
+        rules = ", ".join(f"{r.table_name} {r.check_name} ({r.violations})" for r in broken)
+        raise LoadRefusedError(f"the load would break rules: {rules}", n_rows)
+    return _WrittenLoad(version, touched, first_id + top + 1, n_rows, f"{folder}-changes")
+
+
+def load_clean_csv(store: WarehouseStore, path: str, run_ts: str, multi_line: bool = True) -> int:
+    """Load headered CSV files of clean listings (see `load_clean_listings`),
+    files by name and rows as they stand in them."""
+    return load_clean_listings(store, read_clean_listing_csv(store.spark, path, multi_line, "row_no"), run_ts)
+
+
+def load_clean_listings(store: WarehouseStore, clean: DataFrame, run_ts: str) -> int:
+    """Load clean listings as one batch, such as a backfill or an export from
+    elsewhere, and return the number of rows processed.
+
+    clean has the clean listing columns and row_no: unique numbers from 0 that
+    give the order of the rows.  Nothing is cleaned or left out; where a URL is
+    repeated, the result is as if its rows had been loaded one after another.
+    All tables change or, when the load is refused, none."""
+    store.create_missing()
+    loaded = _load_rows(store, clean, run_ts, repeated=True)
+    entry = {"status": "loaded", "processed": loaded.rows, "run_ts": datetime.datetime.fromisoformat(run_ts)}
+    store.publish(loaded.version, loaded.parts, loaded.next_id, entry)
+    return loaded.rows
 
 
 def _log_row(result: LoadResult, run_ts: str) -> dict:

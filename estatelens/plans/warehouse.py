@@ -17,6 +17,7 @@ from estatelens.plans.loading import (
     load_drop,
     replay_drops,
 )
+from estatelens.schemas import WAREHOUSE_TABLES
 from estatelens.session import work_folder
 from estatelens.sources.tables import raw_listings, read_table, warehouse_tables
 from estatelens.sources.warehouse import FACT, WarehouseStore
@@ -94,7 +95,7 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     landed = warehouse_tables(spark, folder)
     store.initialize_from({t: rows for t, rows in landed.items() if t != FACT})
     store.create_missing()
-    return W.schema_table(spark, store.tables())
+    return W.schema_table(spark, {t: store.written_columns(t) for t in WAREHOUSE_TABLES})
 
 
 # ---- one drop ----------------------------------------------------------
@@ -241,6 +242,26 @@ def _star(store: WarehouseStore):
     )
 
 
+# ---- clean files --------------------------------------------------------
+
+def loaded_listings(store: WarehouseStore, clean: DataFrame) -> DataFrame:
+    """What the warehouse holds about each URL of clean rows that were loaded:
+    its listing, how many rows it had (processed), on how many dates
+    (observations), and the price stored for the latest of these."""
+    t = store.tables()
+    counts = clean.groupBy("source_url").agg(
+        F.count("*").alias("processed"),
+        F.count_distinct("listing_date").alias("observations"),
+        F.max("listing_date").alias("observed_date"),
+    )
+    ids = W.listing_ids_by_url(t["dim_listing"]).join(counts, "source_url")
+    prices = ids.join(t[FACT], ["listing_id", "observed_date"]).groupBy("source_url").agg(
+        F.max_by("price_egp", "price_history_id").alias("price_egp")
+    )
+    listings = W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
+    return listings.join(counts.drop("observed_date"), "source_url").join(prices, "source_url")
+
+
 # ---- every drop, in order ----------------------------------------------
 
 def replayed_warehouse(spark: SparkSession, folder: str) -> WarehouseStore:

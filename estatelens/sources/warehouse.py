@@ -2,28 +2,27 @@
 
 Layout under a warehouse root:
 
-    dim_location/version=<v>/  dim_property_type/version=<v>/  dim_listing/version=<v>/
+    dim_location/version=<v>/  dim_property_type/version=<v>/
+    dim_listing/url_bucket=<n>/version=<v>/
     fact_price_history/observed_month=yyyy-MM/version=<v>/
-    _drops/<v>/             the clean rows of one drop and what they changed
+    _drops/<v>/             the clean rows of one load and what they changed
     _loads/                 one row per drop: loaded or failed, why, and the
                             versions that make up the warehouse since then
 
-A load never touches published files.  It writes new versions: of the
-dimensions, and of the fact months that the drop's dates lie in.  Then it appends
-one row to the load log, and only that makes them current.  A crash at any
-moment before leaves the warehouse as it was.  Older versions stay readable for
-queries that are still running; delete them when none is.  One loader at a
-time may write to a warehouse."""
+A load never touches published files.  It writes new versions: of the two small
+dimensions, of the listing buckets that its URLs fall into, and of the fact months
+that its dates lie in.  Then it appends one row to the load log, and only that makes
+them current.  A crash at any moment before leaves the warehouse as it was.  Older
+versions stay readable for queries that are still running; delete them when none
+is.  One loader at a time may write to a warehouse."""
 
 from __future__ import annotations
 
 import datetime
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,41 +44,49 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("run_ts", T.TimestampType()),
     ]
 )
-# What a log row adds about the warehouse: its place in the log, the current
-# version of each dimension and fact month, and the next id that is free.
+# What a log row adds about the warehouse: its place in the log, the current version
+# of each table or part of one, the next id that is free, and the number of buckets.
 _STATE_FIELDS = [
     T.StructField("position", T.LongType()),
     T.StructField("versions", T.MapType(T.StringType(), T.StringType())),
     T.StructField("next_id", T.LongType()),
+    T.StructField("listing_buckets", T.IntegerType()),
 ]
 _LOG_FILE_SCHEMA = T.StructType(LOAD_LOG_SCHEMA.fields + _STATE_FIELDS)
 
 
-def _observed_month():
-    return F.coalesce(fact_month(), F.lit(NO_MONTH))
+def _versions_of(parts: dict[str, list[str]], version: str) -> dict[str, str]:
+    return dict.fromkeys([*parts, *[f"{table}/{name}" for table, names in parts.items() for name in names]], version)
 
 
 class WarehouseStore:
-    """Reads and publishes the four warehouse tables under `root`."""
+    """Reads and publishes the four warehouse tables under `root`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `listing_buckets` counts for a new warehouse only; an existing one keeps its
+    own number.  Choose it so that a bucket is a few hundred megabytes."""
+
+    def __init__(self, spark: SparkSession, root: str, listing_buckets: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
         # The log is read once per store object and then kept up to date.
         self._position = 0
         self._versions: dict[str, str] | None = None
         self._next_id = 1
+        self._buckets = listing_buckets
         self._done: set[int] = set()
 
     def _state(self) -> dict[str, str]:
-        """The current version by table name, or by fact_price_history/month."""
+        """The current version by table name, and by table/part for the parts
+        of the listings and facts."""
         if self._versions is None:
+            # An empty entry makes sure that the log of a new warehouse exists.
+            self.spark.createDataFrame([], _LOG_FILE_SCHEMA).write.mode("append").parquet(f"{self.root}/_loads")
             self._versions = {}
             log = self._log()
             self._done = {r[0] for r in log.where("batch_id IS NOT NULL").select("batch_id").distinct().collect()}
-            last = log.agg(F.max(F.struct("position", "next_id")), F.max_by("versions", "position")).first()
-            if last[0] is not None:
-                (self._position, self._next_id), self._versions = last[0], last[1]
+            last = log.agg(F.max_by(F.struct(*[f.name for f in _STATE_FIELDS]), "position")).first()[0]
+            if last is not None:
+                self._position, self._versions, self._next_id, self._buckets = last
         return self._versions
 
     @property
@@ -91,52 +98,77 @@ class WarehouseStore:
     def exists(self, table: str) -> bool:
         return table in self._state()
 
-    def read(self, table: str, months: list[str] | None = None) -> DataFrame:
-        """The current rows of a table; of the fact, only those of `months`
-        (yyyy-MM) if given, whose folders alone are then read."""
-        schema, versions = WAREHOUSE_SCHEMAS[table], self._state()
-        base = f"{self.root}/{table}"
-        if table != FACT:
-            return self.spark.read.schema(schema).parquet(f"{base}/version={versions[table]}")
-        folders = [
-            f"{base}/observed_month={key.split('/')[1]}/version={version}"
-            for key, version in sorted(versions.items())
-            if key.startswith(f"{FACT}/") and (months is None or key.split("/")[1] in months)
+    def listing_bucket(self) -> Column:
+        """The bucket of a listing, from the column source_url."""
+        self._state()
+        return F.pmod(F.xxhash64("source_url"), F.lit(self._buckets)).cast("string")
+
+    def _part(self, table: str) -> tuple[str, Column] | None:
+        """The folder name and value of the part that a row belongs to."""
+        if table == "dim_listing":
+            return "url_bucket", self.listing_bucket()
+        if table == FACT:
+            return "observed_month", F.coalesce(fact_month(), F.lit(NO_MONTH))
+        return None
+
+    def _folders(self, table: str, parts: list[str] | None = None) -> list[str]:
+        versions, part, base = self._state(), self._part(table), f"{self.root}/{table}"
+        if part is None:
+            return [f"{base}/version={versions[table]}"]
+        keys = sorted(key for key in versions if key.startswith(f"{table}/"))
+        found = [
+            f"{base}/{part[0]}={key.split('/')[1]}/version={versions[key]}"
+            for key in keys
+            if parts is None or key.split("/")[1] in parts
         ]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return found or [f"{base}/empty"]
+
+    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
+        """The current rows of a table.  Of the facts only those of some months
+        (yyyy-MM), and of the listings those of some buckets, if `parts` names
+        them; no other folder is then read."""
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(*self._folders(table, parts))
+
+    def read_version(self, version: str, parts: dict[str, list[str]]) -> dict[str, DataFrame]:
+        """Tables as written by `write_version`, whether published or not."""
+        found = {}
+        for table, names in parts.items():
+            part, base = self._part(table), f"{self.root}/{table}"
+            inner = [f"{part[0]}={name}/" for name in names] if part else [""]
+            folders = [f"{base}/{folder}version={version}" for folder in inner] or [f"{base}/empty"]
+            found[table] = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(*folders)
+        return found
+
+    def written_columns(self, table: str) -> T.StructType:
+        """The columns that the table's files have."""
+        return self.spark.read.parquet(*self._folders(table)).schema
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in WAREHOUSE_TABLES}
 
-    def write_version(self, tables: dict[str, DataFrame]) -> tuple[str, int]:
-        """Write new versions of tables, without making them current.  Returns
-        the version and the number of rows that break a NOT NULL rule."""
+    def write_version(self, tables: dict[str, DataFrame]) -> str:
+        """Write new versions of tables, without making them current."""
         version = uuid.uuid4().hex
         # The tables are independent, so their write jobs run concurrently.
         with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
-            return version, sum(pool.map(lambda t: self._write(t, tables[t], version), tables))
-
-    def _write(self, table: str, rows: DataFrame, version: str) -> int:
-        fields = WAREHOUSE_SCHEMAS[table].fields
-        broken = reduce(lambda a, b: a | b, [F.col(f.name).isNull() for f in fields if not f.nullable])
-        seen = Observation(f"{table}-{version}")
-        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
-        rows = rows.observe(seen, F.count_if(broken).alias("broken"))
-        base = f"{self.root}/{table}"
-        if table == FACT:
-            rows = rows.withColumns({"observed_month": _observed_month(), "version": F.lit(version)})
-            rows.write.mode("append").partitionBy("observed_month", "version").parquet(base)
-        else:
+            list(pool.map(lambda t: self._write(t, tables[t], version), tables))
+        return version
+
+    def _write(self, table: str, rows: DataFrame, version: str) -> None:
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields])
+        part, base = self._part(table), f"{self.root}/{table}"
+        if part is None:
             rows.write.parquet(f"{base}/version={version}")
-        return int(seen.get["broken"] or 0)
+            return
+        # Rows of a part are brought together, so that it has few files; a part
+        # that is too large for one task is split again.
+        rows = rows.withColumns({part[0]: part[1], "version": F.lit(version)}).hint("rebalance", part[0])
+        rows.write.mode("append").partitionBy(part[0], "version").parquet(base)
 
-    def publish(self, version: str, tables: list[str], months: list[str], next_id: int, log_row: dict) -> None:
-        """Make a written version current for dimensions and fact months, by
-        one row in the load log."""
-        keys = [*tables, *[f"{FACT}/{month}" for month in months]]
-        self.record(log_row, self._state() | dict.fromkeys(keys, version), next_id)
+    def publish(self, version: str, parts: dict[str, list[str]], next_id: int, log_row: dict) -> None:
+        """Make a written version current, by one row in the load log.  `parts`
+        names the written tables and, of the listings and facts, their parts."""
+        self.record(log_row, self._state() | _versions_of(parts, version), next_id)
 
     def create_missing(self) -> list[str]:
         """Create each absent table empty, with its fixed schema; existing
@@ -146,14 +178,18 @@ class WarehouseStore:
             self.initialize_from({t: self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in absent})
         return absent
 
-    def initialize_from(self, tables: dict[str, DataFrame]) -> None:
-        """Land existing tables (e.g. a snapshot) as the starting warehouse."""
-        version, _ = self.write_version(tables)
-        months = []
-        if FACT in tables:
-            months = [r[0] for r in tables[FACT].select(_observed_month()).distinct().collect()]
+    def initialize_from(self, tables: dict[str, DataFrame], status: str = "created") -> None:
+        """Take over whole tables, e.g. a snapshot, in place of the current ones."""
+        version, parts = self.write_version(tables), {}
+        for table, rows in tables.items():
+            part, parts[table] = self._part(table), []
+            if part:
+                parts[table] = sorted(r[0] for r in rows.select(part[1]).distinct().collect())
+                empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
+                empty.write.mode("ignore").parquet(f"{self.root}/{table}/empty")
+        kept = {key: v for key, v in self._state().items() if key.split("/")[0] not in tables}
         next_id = max(self.next_id, next_free_id(tables))
-        self.publish(version, list(tables), months, next_id, {"status": "created"})
+        self.record({"status": status}, kept | _versions_of(parts, version), next_id)
 
     # ---- load log -------------------------------------------------------
     def record(self, row: dict, versions: dict[str, str] | None = None, next_id: int | None = None) -> None:
@@ -161,9 +197,10 @@ class WarehouseStore:
         stays as it is."""
         state = {
             "run_ts": datetime.datetime.now(datetime.timezone.utc),
-            "versions": versions or self._state(),
+            "versions": self._state() if versions is None else versions,
             "next_id": next_id or self.next_id,
             "position": self._position + 1,
+            "listing_buckets": self._buckets,
         }
         line = state | row
         df = self.spark.createDataFrame([tuple(line.get(f.name) for f in _LOG_FILE_SCHEMA)], _LOG_FILE_SCHEMA)
@@ -173,13 +210,11 @@ class WarehouseStore:
             self._done.add(row["batch_id"])
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LOG_FILE_SCHEMA).parquet(f"{self.root}/_loads")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOG_FILE_SCHEMA)
+        return self.spark.read.schema(_LOG_FILE_SCHEMA).parquet(f"{self.root}/_loads")
 
     def load_log(self) -> DataFrame:
         """One row for every load of a drop."""
+        self._state()
         return self._log().where("batch_id IS NOT NULL").select(*LOAD_LOG_SCHEMA.names)
 
     def done_batches(self) -> set[int]:
