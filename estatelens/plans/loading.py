@@ -24,8 +24,10 @@ from estatelens.operators.normalize import (
     require_columns,
     url_missing,
 )
+from estatelens.operators.repair import repair_tables
 from estatelens.operators.warehouse import (
     cast_for_storage,
+    check_constraints,
     fact_month,
     merge_rows,
     new_violations,
@@ -196,17 +198,17 @@ def _load_rows(
     touched = {"dim_location": [], "dim_property_type": [], "dim_listing": buckets, FACT: months}
     try:
         merged = merge_rows({t: store.read(t, parts) for t, parts in touched.items()}, rows, repeated)
-        version = store.write_version(merged.tables)
+        version, parts = store.write_version(merged.tables)
         if keep_changes:
             merged.fact_changes.write.parquet(f"{folder}-changes/facts")
             merged.listing_changes.write.parquet(f"{folder}-changes/listings")
     finally:
         rows.unpersist()
-    broken = new_violations(store.read_version(version, touched), first_id, loaded_at).collect()
+    broken = new_violations(store.read_version(version, parts), first_id, loaded_at).collect()
     if broken:
         rules = ", ".join(f"{r.table_name} {r.check_name} ({r.violations})" for r in broken)
         raise LoadRefusedError(f"the load would break rules: {rules}", n_rows)
-    return _WrittenLoad(version, touched, first_id + top + 1, n_rows, f"{folder}-changes")
+    return _WrittenLoad(version, parts, first_id + top + 1, n_rows, f"{folder}-changes")
 
 
 def load_clean_csv(store: WarehouseStore, path: str, run_ts: str, multi_line: bool = True) -> int:
@@ -230,6 +232,27 @@ def load_clean_listings(store: WarehouseStore, clean: DataFrame, run_ts: str) ->
     return loaded.rows
 
 
+def repair_warehouse(store: WarehouseStore) -> DataFrame:
+    """Bring a warehouse that breaks its unique and foreign-key rules back in
+    line (see `operators.repair`).  Returns the observations that could not be
+    kept, each with the reason; they are stored beside the warehouse.
+
+    The repaired tables become current together, and only if they break no rule
+    at all.  Repairing them again changes nothing."""
+    repaired = repair_tables(store.tables(), store.next_id)
+    quarantine = f"{store.root}/_quarantine/{uuid.uuid4().hex}"
+    repaired.quarantined.write.parquet(quarantine)
+
+    def check(tables: dict[str, DataFrame]) -> None:
+        broken = check_constraints(tables).where("violations > 0").collect()
+        if broken:
+            rules = ", ".join(f"{r.table_name} {r.check_name} ({r.violations})" for r in broken)
+            raise LoadRefusedError(f"the repaired tables still break rules: {rules}")
+
+    store.initialize_from(repaired.tables, "repaired", check)
+    return store.spark.read.schema(repaired.quarantined.schema).parquet(quarantine)
+
+
 def _log_row(result: LoadResult, run_ts: str) -> dict:
     return {
         "batch_id": result.batch_id,

@@ -15,6 +15,7 @@ from estatelens.plans.loading import (
     QualityGateError,
     fact_with_urls,
     load_drop,
+    repair_warehouse,
     replay_drops,
 )
 from estatelens.schemas import WAREHOUSE_TABLES
@@ -88,6 +89,19 @@ def check_warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def repaired_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair a copy of the landed warehouse; every observation that remains,
+    with its repaired listing."""
+    store = copy_of_warehouse(spark, folder)
+    repair_warehouse(store)
+    t = store.tables()
+    listings = W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
+    ids = t["dim_listing"].select("listing_id", "source_url")
+    return t[FACT].drop("created_at").join(ids, "listing_id").join(listings, "source_url").select(
+        "price_history_id", "listing_id", "observed_date", "price_egp", "price_per_sqm", *listings.columns
+    )
+
+
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Complete a warehouse that has only the landed dimensions, and describe
     the columns of its four tables as they were written."""

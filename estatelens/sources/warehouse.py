@@ -20,9 +20,10 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,24 +147,28 @@ class WarehouseStore:
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in WAREHOUSE_TABLES}
 
-    def write_version(self, tables: dict[str, DataFrame]) -> str:
-        """Write new versions of tables, without making them current."""
+    def write_version(self, tables: dict[str, DataFrame]) -> tuple[str, dict[str, list[str]]]:
+        """Write new versions of tables, without making them current.  Returns
+        the version and the parts written of each table."""
         version = uuid.uuid4().hex
         # The tables are independent, so their write jobs run concurrently.
         with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
-            list(pool.map(lambda t: self._write(t, tables[t], version), tables))
-        return version
+            parts = pool.map(lambda t: self._write(t, tables[t], version), tables)
+            return version, dict(zip(tables, parts))
 
-    def _write(self, table: str, rows: DataFrame, version: str) -> None:
+    def _write(self, table: str, rows: DataFrame, version: str) -> list[str]:
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields])
         part, base = self._part(table), f"{self.root}/{table}"
         if part is None:
             rows.write.parquet(f"{base}/version={version}")
-            return
+            return []
+        seen = Observation(f"{table}-{version}")
         # Rows of a part are brought together, so that it has few files; a part
         # that is too large for one task is split again.
-        rows = rows.withColumns({part[0]: part[1], "version": F.lit(version)}).hint("rebalance", part[0])
+        rows = rows.withColumns({part[0]: part[1], "version": F.lit(version)})
+        rows = rows.observe(seen, F.collect_set(part[0]).alias("parts")).hint("rebalance", part[0])
         rows.write.mode("append").partitionBy(part[0], "version").parquet(base)
+        return sorted(seen.get["parts"])
 
     def publish(self, version: str, parts: dict[str, list[str]], next_id: int, log_row: dict) -> None:
         """Make a written version current, by one row in the load log.  `parts`
@@ -178,17 +183,24 @@ class WarehouseStore:
             self.initialize_from({t: self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]) for t in absent})
         return absent
 
-    def initialize_from(self, tables: dict[str, DataFrame], status: str = "created") -> None:
-        """Take over whole tables, e.g. a snapshot, in place of the current ones."""
-        version, parts = self.write_version(tables), {}
-        for table, rows in tables.items():
-            part, parts[table] = self._part(table), []
-            if part:
-                parts[table] = sorted(r[0] for r in rows.select(part[1]).distinct().collect())
+    def initialize_from(
+        self,
+        tables: dict[str, DataFrame],
+        status: str = "created",
+        check: Callable[[dict[str, DataFrame]], None] | None = None,
+    ) -> None:
+        """Take over whole tables, e.g. a snapshot, in place of the current ones.
+        `check` sees them as written and can still raise an error."""
+        version, parts = self.write_version(tables)
+        for table in tables:
+            if self._part(table):
                 empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
                 empty.write.mode("ignore").parquet(f"{self.root}/{table}/empty")
+        written = self.read_version(version, parts)
+        if check:
+            check(written)
         kept = {key: v for key, v in self._state().items() if key.split("/")[0] not in tables}
-        next_id = max(self.next_id, next_free_id(tables))
+        next_id = max(self.next_id, next_free_id(written))
         self.record({"status": status}, kept | _versions_of(parts, version), next_id)
 
     # ---- load log -------------------------------------------------------
