@@ -158,6 +158,32 @@ def days_on_market_by_city(listing: DataFrame, location: DataFrame) -> DataFrame
     )
 
 
+def listing_survival_by_city(
+    listing: DataFrame, location: DataFrame, as_of: str = "2024-12-31", max_gap: int = 60
+) -> DataFrame:
+    """The share of a city's listings still on the market after some number of
+    days (the Kaplan-Meier estimate), at each number at which one left.
+
+    A listing has left when it was last seen over `max_gap` days before `as_of`.
+    Others are known to last their days so far, and count as at risk until then.
+    Each city's window holds one row for each distinct number of days."""
+    days = F.datediff("last_seen_date", "first_seen_date") + 1
+    left = F.datediff(F.lit(as_of).cast("date"), "last_seen_date") > max_gap
+    counts = (
+        listing.select("location_id", days.alias("days"), left.alias("left"))
+        .join(location.select("location_id", "city"), "location_id", "left")
+        .groupBy("city", "days")
+        .agg(F.count("*").alias("listings"), F.count_if("left").alias("left_market"))
+    )
+    by_days = Window.partitionBy("city").orderBy("days")
+    from_here = by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = counts.withColumn("at_risk", F.sum("listings").over(from_here)).where("left_market > 0")
+    stayed = 1 - F.col("left_market") / F.col("at_risk")
+    share = F.product(stayed).over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.select("city", "days", "at_risk", "left_market", share.alias("share_listed"))
+
+
+
 def stale_listings(listing: DataFrame, as_of: str = "2024-12-31", max_gap: int = 60) -> DataFrame:
     """Listings not seen for more than `max_gap` days as of `as_of`."""
     days = F.datediff(F.lit(as_of).cast("date"), F.col("last_seen_date"))

@@ -102,3 +102,8 @@ def listing_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def listing_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop: listings seen, first-time, returning, repriced and cut."""
     return S.listing_lifecycle_funnel(N.normalize_listing_drops(raw_listings(spark, folder)))
+
+
+def listing_vanish_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop, the listings of the previous valid drop that it lacks."""
+    return S.listing_vanish_report(raw_listings(spark, folder))

@@ -18,6 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators.extract import cards, extract_listings
 from estatelens.operators.normalize import (
     DropValidationError,
     normalize_listing_drops,
@@ -33,6 +34,8 @@ from estatelens.operators.warehouse import (
     new_violations,
     with_listing_ids,
 )
+from estatelens.schemas import RAW_LISTING_COLUMNS
+from estatelens.session import work_folder
 from estatelens.sources.csv import read_clean_listing_csv
 from estatelens.sources.warehouse import FACT, WarehouseStore
 
@@ -65,6 +68,7 @@ class LoadResult:
     clean_rows: int
     processed: int
     changes: str | None = None
+    clean: str | None = None  # the folder of the clean rows that were loaded
 
     def fact_changes(self, spark: SparkSession) -> DataFrame:
         """Fact rows the load inserted or updated (none for a failed load)."""
@@ -135,7 +139,8 @@ def load_drop(
     except LoadRefusedError as exc:
         return failed(str(exc), exc.rows, exc)
     result = LoadResult(
-        batch_id, "loaded", None, raw_rows, loaded.rows, loaded.rows, loaded.changes if keep_changes else None
+        batch_id, "loaded", None, raw_rows, loaded.rows, loaded.rows,
+        f"{loaded.folder}-changes" if keep_changes else None, loaded.folder,
     )
     store.publish(loaded.version, loaded.parts, loaded.next_id, _log_row(result, run_ts))
     return result
@@ -149,7 +154,7 @@ class _WrittenLoad:
     parts: dict[str, list[str]]
     next_id: int
     rows: int
-    changes: str
+    folder: str  # of the clean rows
 
 
 def _load_rows(
@@ -208,7 +213,7 @@ def _load_rows(
     if broken:
         rules = ", ".join(f"{r.table_name} {r.check_name} ({r.violations})" for r in broken)
         raise LoadRefusedError(f"the load would break rules: {rules}", n_rows)
-    return _WrittenLoad(version, parts, first_id + top + 1, n_rows, f"{folder}-changes")
+    return _WrittenLoad(version, parts, first_id + top + 1, n_rows, folder)
 
 
 def load_clean_csv(store: WarehouseStore, path: str, run_ts: str, multi_line: bool = True) -> int:
@@ -265,6 +270,38 @@ def _log_row(result: LoadResult, run_ts: str) -> dict:
     }
 
 
+def run_daily(
+    store: WarehouseStore, raw_drop: DataFrame, batch_id: int, raise_on_failure: bool = True
+) -> LoadResult:
+    """The daily run: create absent tables, land the raw drop beside the
+    warehouse, and load what was landed.  Raises when the drop is rejected or no
+    listing was loaded, or returns that outcome; the tables are then as before."""
+    store.create_missing()
+    present = [c for c in RAW_LISTING_COLUMNS if c in raw_drop.columns]
+    landed = f"{store.root}/_raw/{batch_id}-{uuid.uuid4().hex}"
+    raw = raw_drop.select("ingest_seq", *[F.col(c).cast("string").alias(c) for c in present])
+    raw.write.parquet(landed)
+    drop = store.spark.read.schema(raw.schema).parquet(landed).withColumn("batch_id", F.lit(batch_id).cast("int"))
+    return load_drop(store, drop, batch_id, raise_on_failure=raise_on_failure)
+
+
+def load_fetched_pages(store: WarehouseStore, pages: DataFrame) -> list[LoadResult]:
+    """From fetched result pages to the warehouse: the listings shown on each
+    day (in UTC) are one daily run, in the order of days.
+
+    A day that fails or has no clean listing changes nothing and is recorded with
+    the reason; the next one goes on.  Repeating the latest day changes only
+    audit times."""
+    found = extract_listings(pages, cards(pages))
+    order = F.struct("start_idx", "page_number", "card_idx").alias("ingest_seq")
+    day = F.date_format("listing_date", "yyyyMMdd").cast("int").alias("batch_id")
+    extracted = work_folder(store.spark, "extracted")
+    found.select(order, day, *RAW_LISTING_COLUMNS).write.partitionBy("batch_id").parquet(extracted)
+    rows = store.spark.read.parquet(extracted)
+    days = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+    return [run_daily(store, rows.where(F.col("batch_id") == d), d, raise_on_failure=False) for d in days]
+
+
 def replay_drops(
     store: WarehouseStore, raw: DataFrame, batch_ids: list[int] | None = None
 ) -> list[LoadResult]:

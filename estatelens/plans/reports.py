@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelens.operators import comparables as C
 from estatelens.operators import reports as R
 from estatelens.sources.tables import read_table
 
@@ -164,3 +165,15 @@ def warehouse_url_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_sales_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly repeat-sales asking-price index per city."""
     return R.repeat_sales_price_index(price_history_enriched(spark, folder))
+
+
+def comparable_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most comparable listings of every listing, with their prices."""
+    return C.comparable_listings(current_listing_prices(spark, folder), read_table(spark, folder, "dim_listing"))
+
+
+def listing_survival_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """How long listings take to leave each city's market."""
+    return R.listing_survival_by_city(
+        read_table(spark, folder, "dim_listing"), read_table(spark, folder, "dim_location")
+    )

@@ -12,15 +12,16 @@ from estatelens.operators import reports as R
 from estatelens.operators import warehouse as W
 from estatelens.operators.normalize import normalize_listing_drops
 from estatelens.plans.loading import (
-    QualityGateError,
     fact_with_urls,
     load_drop,
+    load_fetched_pages,
     repair_warehouse,
     replay_drops,
+    run_daily,
 )
 from estatelens.schemas import WAREHOUSE_TABLES
 from estatelens.session import work_folder
-from estatelens.sources.tables import raw_listings, read_table, warehouse_tables
+from estatelens.sources.tables import raw_listings, read_table, result_pages, warehouse_tables
 from estatelens.sources.warehouse import FACT, WarehouseStore
 
 DEFAULT_DROP = 20250101
@@ -147,27 +148,23 @@ def listing_audit_times(spark: SparkSession, folder: str, batch_id: int = DEFAUL
 
 
 def daily_market_run(spark: SparkSession, folder: str, batch_id: int = DEFAULT_DROP) -> DataFrame:
-    """Create tables if absent, load the day's drop, gate on the result.
-    The run's outcome is returned as one row (status 'failed' when the
-    drop was rejected or loaded nothing; the warehouse is then untouched)."""
-    store = copy_of_warehouse(spark, folder)
-    store.create_missing()
-    result = load_drop(store, _drop(spark, folder, batch_id), batch_id, raise_on_failure=False)
-    status = "loaded" if result.status == "loaded" and result.processed > 0 else "failed"
+    """The daily run on a copy of the warehouse.  Its outcome is returned as one
+    row (status 'failed' when the drop was rejected or loaded nothing)."""
+    result = run_daily(copy_of_warehouse(spark, folder), _drop(spark, folder, batch_id), batch_id, raise_on_failure=False)
     return spark.createDataFrame(
-        [(batch_id, result.raw_rows, result.clean_rows, result.processed, status)],
+        [(batch_id, result.raw_rows, result.clean_rows, result.processed, result.status)],
         "batch_id int, raw_rows bigint, clean_rows bigint, processed bigint, status string",
     )
 
 
-def run_daily(store: WarehouseStore, raw_drop: DataFrame, batch_id: int):
-    """The daily run as a library call: raises when the drop is rejected or
-    when nothing was loaded (the quality gate)."""
-    store.create_missing()
-    result = load_drop(store, raw_drop, batch_id, raise_on_failure=True)
-    if result.processed <= 0:
-        raise QualityGateError(f"drop {batch_id}: no listing was loaded")
-    return result
+def listings_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the fetched pages of all days into a copy of the warehouse; every
+    listing that some day loaded, with its latest price."""
+    store = copy_of_warehouse(spark, folder)
+    loaded = [result.clean for result in load_fetched_pages(store, result_pages(spark, folder)) if result.clean]
+    schema = "source_url string, listing_date date"
+    clean = spark.read.schema(schema).parquet(*loaded) if loaded else spark.createDataFrame([], schema)
+    return loaded_listings(store, clean).drop("processed")
 
 
 def batch_price_changes(spark: SparkSession, folder: str, batch_id: int = DEFAULT_DROP) -> DataFrame:
@@ -261,7 +258,7 @@ def _star(store: WarehouseStore):
 def loaded_listings(store: WarehouseStore, clean: DataFrame) -> DataFrame:
     """What the warehouse holds about each URL of clean rows that were loaded:
     its listing, how many rows it had (processed), on how many dates
-    (observations), and the price stored for the latest of these."""
+    (observations), and the price and ratio stored for the latest of these."""
     t = store.tables()
     counts = clean.groupBy("source_url").agg(
         F.count("*").alias("processed"),
@@ -270,10 +267,12 @@ def loaded_listings(store: WarehouseStore, clean: DataFrame) -> DataFrame:
     )
     ids = W.listing_ids_by_url(t["dim_listing"]).join(counts, "source_url")
     prices = ids.join(t[FACT], ["listing_id", "observed_date"]).groupBy("source_url").agg(
-        F.max_by("price_egp", "price_history_id").alias("price_egp")
+        F.max_by(F.struct("price_egp", "price_per_sqm"), "price_history_id").alias("price")
     )
     listings = W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
-    return listings.join(counts.drop("observed_date"), "source_url").join(prices, "source_url")
+    return listings.join(counts.drop("observed_date"), "source_url").join(
+        prices.select("source_url", "price.*"), "source_url"
+    )
 
 
 # ---- every drop, in order ----------------------------------------------

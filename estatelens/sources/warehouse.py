@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,13 +162,14 @@ class WarehouseStore:
         if part is None:
             rows.write.parquet(f"{base}/version={version}")
             return []
-        seen = Observation(f"{table}-{version}")
         # Rows of a part are brought together, so that it has few files; a part
         # that is too large for one task is split again.
         rows = rows.withColumns({part[0]: part[1], "version": F.lit(version)})
-        rows = rows.observe(seen, F.collect_set(part[0]).alias("parts")).hint("rebalance", part[0])
-        rows.write.mode("append").partitionBy(part[0], "version").parquet(base)
-        return sorted(seen.get["parts"])
+        rows.hint("rebalance", part[0]).write.mode("append").partitionBy(part[0], "version").parquet(base)
+        # A part without rows has no folder, so the folders tell the parts.
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{part[0]}=*/version={version}")
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(f.getPath().getParent().getName().split("=", 1)[1] for f in files.globStatus(pattern))
 
     def publish(self, version: str, parts: dict[str, list[str]], next_id: int, log_row: dict) -> None:
         """Make a written version current, by one row in the load log.  `parts`

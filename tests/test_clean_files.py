@@ -85,7 +85,7 @@ def test_repeated_urls_count_in_file_order(spark, sf0001, rows, tmp_path):
         piece.write.options(header=True, escape='"').csv(f"{path}/part={part}")
     assert load_clean_csv(store, f"{path}/part=*", RUN) == len(rows)
     clean = read_clean_listing_csv(spark, f"{path}/part=*")
-    found = {r.source_url: tuple(r)[1:] for r in loaded_listings(store, clean).collect()}
+    found = {r.source_url: tuple(r)[1:-1] for r in loaded_listings(store, clean).collect()}
     assert found == expected(landed, rows)
 
     places = {(r.city, r.district) for r in store.read("dim_location").collect()}
