@@ -9,11 +9,9 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_query(folder: str, sql: str, tables, views: dict[str, str] | None = None) -> pd.DataFrame:
-    """Runs SQL over tables of a folder and over views of Parquet folders."""
+def duckdb_query(folder: str, sql: str, tables) -> pd.DataFrame:
+    """Runs SQL over tables of a folder."""
     con = duckdb.connect()
-    for name, path in (views or {}).items():
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con.execute(sql).df()

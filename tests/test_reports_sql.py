@@ -9,12 +9,12 @@ from estatelens.operators import report_sql as S
 from estatelens.operators import reports
 from estatelens.plans import cleaning as C
 from estatelens.plans import reports as R
-from estatelens.session import work_folder
 from tests.frames import assert_same_rows, duckdb_query
 
 WAREHOUSE = ["fact_price_history", "dim_listing", "dim_location", "dim_property_type"]
 
 CASES = [
+    ("price_history_enriched", R.price_history_enriched, S.PRICE_HISTORY_ENRICHED, WAREHOUSE),
     ("median_price_by_city_type", R.median_price_by_city_type, S.MEDIAN_PRICE_BY_CITY_TYPE, WAREHOUSE),
     ("weekly_price_per_sqm", R.weekly_price_per_sqm, S.WEEKLY_PRICE_PER_SQM, WAREHOUSE),
     ("weekly_new_listings", R.weekly_new_listings, S.WEEKLY_NEW_LISTINGS, WAREHOUSE),
@@ -44,11 +44,9 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder_name, name, job, sql, tables):
     folder = f"{data_root}/{folder_name}"
     got = job(spark, folder).toPandas()
-    views = {}
     if "price_history_enriched" in sql:
-        views["price_history_enriched"] = work_folder(spark, "enriched")
-        R.price_history_enriched(spark, folder).write.parquet(views["price_history_enriched"])
-    expected = duckdb_query(folder, sql, tables, views)
+        sql = f"WITH price_history_enriched AS ({S.PRICE_HISTORY_ENRICHED}) SELECT * FROM ({sql})"
+    expected = duckdb_query(folder, sql, tables)
     assert list(got.columns) == list(expected.columns)
     assert_same_rows(got, expected)
 
