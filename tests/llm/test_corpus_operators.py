@@ -226,6 +226,45 @@ def test_article_without_its_surroundings(spark):
     assert [r.text for r in found] == ["A & B\nFirst part goes on\nSecond part", "Text of it all.\nThe end.", "", ""]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><meta charset=x><title>t</title><body><p>Real text.", "Real text."),
+        ("<title>t<p>Real text.", "Real text."),
+        ("<select><option>A<option>B<p>After it.</p></div><p>More.", "After it.\nMore."),
+        ("<p>a</p><script>var x='<p>b</p>'", "a"),
+        ("<div class='post search-result'><p>Found text.</p></div>", "Found text."),
+        ("<article><p>One <span class=advert>BUY <span>now</span></span> two.</article>", "One two."),
+        ("<article>A b.<div class=ad>buy</div><aside>x</aside><p>c</article><aside><article>t t</article>", "A b.\nc"),
+        ("<article>Text.</article><section>" + "<p>A long teaser.</p>" * 99, "Text."),
+        ("<div>Main words.</div><div id=comments><article class=comment><p>I like it</article></div>", "Main words."),
+        ("<div><a>Home</a> <a>News</a></div><div>Words of an article.</div>", "Words of an article."),
+        ("Only text &lt;3", "Only text <3"),
+        ("<p>" + "word " * 300_000 + "<button>" * 20_000 + "<p>end", "word " * 300_000 + "\nend"),
+    ],
+)
+def test_no_text_is_lost_and_no_other_kept(page, text):
+    # Invented pages.
+    assert page_text.main_text(page, page_text.USUAL) == text.replace(" \n", "\n")
+
+
+def test_best_run_equals_trying_all_runs():
+    rng = random.Random(1)
+    for _ in range(300):
+        scores = [(rng.choice([0.0, 1.0, 7.0]), float(rng.randint(0, 5))) for _ in range(rng.randint(0, 9))]
+
+        def total(start: int, end: int) -> float:
+            return sum(gain for _, gain in scores[start:end]) - sum(cost for cost, _ in scores[start + 1 : end])
+
+        runs = [total(i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        assert total(*page_text.best_run(scores)) == max([0.0, *runs])
+
+
+def test_the_scan_ends_an_article_where_tags_prevail():
+    page = "<p>A whole sentence of the article.</p>" + "<i></i>" * 40 + "<p>Imprint"
+    assert page_text.main_text(page, page_text.USUAL) == "A whole sentence of the article."
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
