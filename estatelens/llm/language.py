@@ -3,17 +3,18 @@
 Every language has a probability for each piece of a fixed public vocabulary.
 A word's probability in a language is the sum over all ways to cut the word
 into pieces, which a forward pass over its letters gives without listing them.
-The probabilities are learned by expectation maximisation from labelled texts."""
+The probabilities are learned by expectation maximisation from labelled texts.
+All sums are kept as logarithms, so words may have any length."""
 
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +24,12 @@ from estatelens.session import ship_package
 VOCABULARY_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
 WORD_START = "▁"
-LONGEST = 8  # letters of the longest piece that is used
-_PART = 40  # longer words are scored in parts of so many letters
-_words = re.compile(r"[^\W\d_]+").findall
+# The probability of a letter outside the vocabulary, the same in all languages,
+# so that such letters speak for none.
+UNSEEN_LETTER = 1e-7
+# The share of probability that is spread evenly over all pieces, seen or not.
+EVEN_SHARE = 1e-3
+_words = regex.compile(r"\p{L}+").findall
 
 
 def read_pieces(path: str | None = None) -> tuple[str, ...]:
@@ -36,7 +40,7 @@ def read_pieces(path: str | None = None) -> tuple[str, ...]:
         model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     )
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return tuple(sorted({p.lower() for p in pieces if len(p) <= LONGEST and _words(p.replace(WORD_START, "a"))}))
+    return tuple(sorted({p.lower() for p in pieces if _words(p.replace(WORD_START, "a"))}))
 
 
 def letters_of(text: str) -> list[str]:
@@ -46,34 +50,41 @@ def letters_of(text: str) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """probability[i + 2] belongs to pieces[i], a column for each language.  Row
-    0 is for what is no piece, row 1 for single letters outside the vocabulary."""
+    """log_probability[i + 2] belongs to pieces[i], a column for each language.
+    Row 0 is for what is no piece, row 1 for single letters outside the vocabulary."""
 
     pieces: tuple[str, ...]
     languages: tuple[str, ...]
-    probability: np.ndarray
-
-
-def _piece_rows(words: list[str], rows: dict[str, int]) -> np.ndarray:
-    """The row of each piece that starts at each letter, by length, for words
-    of equal length: an array (letter, length - 1, word)."""
-    n, get = len(words[0]), rows.get
-    found = np.zeros((n, LONGEST, len(words)), np.int32)
-    for at in range(n):
-        found[at, 0] = [get(w[at], 1) for w in words]
-        for size in range(2, min(LONGEST, n - at) + 1):
-            found[at, size - 1] = [get(w[at : at + size], 0) for w in words]
-    return found
-
-
-def _forward(found: np.ndarray, probability: np.ndarray) -> np.ndarray:
-    """The summed probability of all segmentations up to each letter."""
-    n = len(found)
-    reached = np.zeros((n + 1, found.shape[2], probability.shape[1]))
-    reached[0] = 1
-    for at in range(n):
-        for size in range(1, min(LONGEST, n - at) + 1):
-            reached[at + size] += reached[at] * probability[found[at, size - 1]]
+    log_probability: np.ndarray
+
+
+class PieceTable:
+    """The rows of the pieces that words are made of."""
+
+    def __init__(self, pieces: tuple[str, ...]):
+        self.rows = {piece: i + 2 for i, piece in enumerate(pieces)}
+        self.longest = max(map(len, pieces), default=1)
+
+    def steps(self, words: list[str]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
+        """All pieces in words of equal length, in reading order: where each
+        starts and ends, which words have one there, and their rows."""
+        n, get, found = len(words[0]), self.rows.get, []
+        for at in range(n):
+            found.append((at, at + 1, np.arange(len(words)), np.array([get(w[at], 1) for w in words])))
+            for end in range(at + 2, min(at + self.longest, n) + 1):
+                rows = np.array([get(w[at:end], 0) for w in words])
+                (which,) = rows.nonzero()
+                if len(which):
+                    found.append((at, end, which, rows[which]))
+        return found
+
+
+def _forward(n: int, n_words: int, steps: list, log_probability: np.ndarray) -> np.ndarray:
+    """The log of the summed probability of all segmentations up to each letter."""
+    reached = np.full((n + 1, n_words, log_probability.shape[1]), -np.inf)
+    reached[0] = 0
+    for at, end, which, rows in steps:
+        reached[end, which] = np.logaddexp(reached[end, which], reached[at, which] + log_probability[rows])
     return reached
 
 
@@ -86,34 +97,32 @@ def _by_length(words: list[str]) -> dict[int, list[str]]:
 
 def fit_pieces(texts: dict[str, list[str]], pieces: tuple[str, ...], rounds: int = 3) -> LanguageModel:
     """Learns the piece probabilities of each language from its texts."""
-    languages = tuple(sorted(texts))
-    rows = {piece: i + 2 for i, piece in enumerate(pieces)}
+    languages, table = tuple(sorted(texts)), PieceTable(pieces)
     counts = [Counter(w for t in texts[lang] for w in letters_of(t)) for lang in languages]
-    words = [w for w in {w for c in counts for w in c} if len(w) < _PART]
     groups = []
-    for same in _by_length([WORD_START + w for w in words]).values():
+    for same in _by_length([WORD_START + w for w in {w for c in counts for w in c}]).values():
         seen = np.array([[c[w[1:]] for c in counts] for w in same], float)
-        groups.append((_piece_rows(same, rows), seen))
-    probability = np.full((len(pieces) + 2, len(languages)), 1.0 / (len(pieces) + 1))
-    probability[0] = 0
+        groups.append((len(same[0]), table.steps(same), seen))
+    probability = np.full((len(pieces) + 2, len(languages)), 1.0 / max(len(pieces), 1))
     for _ in range(rounds):
-        expected = np.full_like(probability, 0.01)
-        for found, seen in groups:
-            n = len(found)
-            before = _forward(found, probability)
-            after = np.zeros_like(before)
-            after[n] = 1
-            share = seen / before[n]
-            for at in range(n - 1, -1, -1):
-                for size in range(1, min(LONGEST, n - at) + 1):
-                    row = found[at, size - 1]
-                    rest = probability[row] * after[at + size]
-                    after[at] += rest
-                    use = row > 0
-                    np.add.at(expected, row[use], (before[at] * rest * share)[use])
-        expected[0] = 0
-        probability = expected / expected.sum(0)
-    return LanguageModel(pieces, languages, probability)
+        probability[:2] = [[0.0], [UNSEEN_LETTER]]
+        with np.errstate(divide="ignore"):
+            logs = np.log(probability)
+        expected = np.full_like(probability, 1e-9)
+        for n, steps, seen in groups:
+            before = _forward(n, len(seen), steps, logs)
+            after = np.full_like(before, -np.inf)
+            after[n] = 0
+            for at, end, which, rows in reversed(steps):
+                rest = logs[rows] + after[end, which]
+                after[at, which] = np.logaddexp(after[at, which], rest)
+                share = np.exp(before[at, which] + rest - before[n, which])
+                np.add.at(expected, rows, share * seen[which])
+        expected[:2] = 0
+        probability = (1 - EVEN_SHARE) * expected / expected.sum(0) + EVEN_SHARE / max(len(pieces), 1)
+    probability[:2] = [[0.0], [UNSEEN_LETTER]]
+    with np.errstate(divide="ignore"):
+        return LanguageModel(pieces, languages, np.log(probability))
 
 
 def learn_languages(
@@ -145,7 +154,7 @@ class LanguageScorer:
     def __init__(self, model: LanguageModel, memory: int = 1_000_000):
         self.model = model
         self.memory = memory
-        self.rows = {piece: i + 2 for i, piece in enumerate(model.pieces)}
+        self.table = PieceTable(model.pieces)
         self.place: dict[str, int] = {}
         self.scores = np.zeros((0, len(model.languages)))
 
@@ -155,13 +164,11 @@ class LanguageScorer:
             self.place, self.scores = {}, self.scores[:0]
         added = []
         for same in _by_length(words).values():
-            total = np.zeros((len(same), len(self.model.languages)))
-            for at in range(0, len(same[0]), _PART):
-                parts = [(WORD_START if at == 0 else "") + w[at : at + _PART] for w in same]
-                total += np.log(_forward(_piece_rows(parts, self.rows), self.model.probability)[-1])
+            started = [WORD_START + word for word in same]
+            steps = self.table.steps(started)
+            added.append(_forward(len(started[0]), len(same), steps, self.model.log_probability)[-1])
             for word in same:
                 self.place[word] = len(self.place)
-            added.append(total)
         self.scores = np.concatenate([self.scores, *added])
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
@@ -203,7 +210,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     among the learned languages, 0 for `und`).  The whole text counts; columns
     other than doc_id and text are ignored."""
     ship_package(docs.sparkSession)
-    name = f"{id(model)}-{os.getpid()}-{model.probability.sum(1)[2:50].tobytes().hex()[:64]}"
+    name = f"{id(model)}-{os.getpid()}-{model.log_probability.sum(1)[2:50].tobytes().hex()[:64]}"
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

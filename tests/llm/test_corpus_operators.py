@@ -265,6 +265,39 @@ def test_the_scan_ends_an_article_where_tags_prevail():
     assert page_text.main_text(page, page_text.USUAL) == "A whole sentence of the article."
 
 
+def test_word_scores_equal_the_sum_over_listed_segmentations():
+    pieces = ("a", "ab", "abc", "b", "bca", "ca", language.WORD_START, language.WORD_START + "ab")
+    texts = {"x": ["abc ab abca a"] * 3, "y": ["bca ca b", "cab"]}
+    model = language.fit_pieces(texts, pieces)
+    row = {piece: i + 2 for i, piece in enumerate(pieces)}
+
+    def listed(word: str) -> np.ndarray:
+        if not word:
+            return np.ones(2)
+        total = np.zeros(2)
+        for size in range(1, len(word) + 1):
+            piece = word[:size]
+            at = row.get(piece, 1 if size == 1 else 0)
+            total += np.exp(model.log_probability[at]) * listed(word[size:])
+        return total
+
+    scorer = language.LanguageScorer(model)
+    for word in ("a", "abcab", "bcabca", "abzcab", "é"):
+        expected = listed(language.WORD_START + word)
+        lang, score = scorer.predict([word])[0]
+        assert lang == "xy"[expected.argmax()] and np.isclose(score, expected.max() / expected.sum())
+    assert scorer.predict(["ab" * 20_000]) == [("x", 1.0)]
+
+
+def test_unseen_letters_speak_for_no_language():
+    pieces = language.read_pieces()
+    english = "the house of the old man is by the river and he goes there with his dog " * 200
+    model = language.fit_pieces({"en": [english], "de": ["das alte haus und der fluss mit dem hund ist da"]}, pieces)
+    scorer = language.LanguageScorer(model)
+    mixed = "the old man goes with his dog to the river " + "\u4e00\u9fa5\u8c61" * 14
+    assert [lang for lang, _ in scorer.predict([mixed, "\u00b2 \u00bd 7 _"])] == ["en", language.UNKNOWN]
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
