@@ -111,23 +111,26 @@ def coerce_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_sightings(raw: DataFrame, validate: bool = True) -> DataFrame:
-    """Cleaned and filtered sightings, before deduplication.
+TEXT_DEFAULTS = {"title": UNTITLED, "city": UNKNOWN, "district": UNKNOWN, "property_type": UNKNOWN}
+
+
+def usable_sightings(raw: DataFrame, validate: bool = True) -> DataFrame:
+    """Sightings with a usable price and area, their numbers, dates and URLs
+    parsed and their descriptive text as it came.
 
-    Keeps `ingest_seq` and `batch_id`.  With `validate`, rows of drops with a
-    missing URL are removed first.  Price must be > 0 and area null or > 0."""
+    Choosing the latest sighting needs no more than this, so the text of the
+    others is never cleaned.  Keeps `ingest_seq` and `batch_id`.  With `validate`,
+    rows of drops with a missing URL are removed first.  Price must be > 0 and
+    area null or > 0."""
     require_columns(raw)
-    raw = spread_rows(with_optional_columns(raw))
+    raw = with_optional_columns(raw)
     if validate:
         raw = valid_drop_rows(raw)
     rows = raw.select(
         "ingest_seq",
         "batch_id",
         null_if_token("listing_id").alias("source_listing_id"),
-        clean_text("title", UNTITLED).alias("title"),
-        clean_text("city", UNKNOWN).alias("city"),
-        clean_text("district", UNKNOWN).alias("district"),
-        clean_text("property_type", UNKNOWN).alias("property_type"),
+        *TEXT_DEFAULTS,
         parse_plain_number("price_egp").alias("price_egp"),
         parse_plain_number("area_sqm").alias("area_sqm"),
         parse_plain_number("bedrooms").alias("bedrooms"),
@@ -142,6 +145,17 @@ def clean_sightings(raw: DataFrame, validate: bool = True) -> DataFrame:
     )
 
 
+def with_clean_text(rows: DataFrame) -> DataFrame:
+    """Rows with those of the descriptive text columns that they have cleaned."""
+    return rows.withColumns({c: clean_text(c, d) for c, d in TEXT_DEFAULTS.items() if c in rows.columns})
+
+
+def clean_sightings(raw: DataFrame, validate: bool = True) -> DataFrame:
+    """Cleaned and filtered sightings, before deduplication (see
+    `usable_sightings`)."""
+    return with_clean_text(usable_sightings(spread_rows(raw), validate))
+
+
 def clean_titles_and_types(raw: DataFrame) -> DataFrame:
     """Cleaned title and property type of every raw row, whatever its other
     values and its drop are like."""
@@ -186,7 +200,8 @@ def normalize_listing_drops(
 
     `validate=False` skips the per-drop URL check for input that was
     already validated eagerly (see `require_valid_drop`)."""
-    clean = with_price_per_sqm(dedupe_by_url(clean_sightings(raw, validate=validate)))
+    latest = dedupe_by_url(usable_sightings(raw, validate=validate))
+    clean = with_price_per_sqm(with_clean_text(latest))
     cols = list(CLEAN_COLUMNS) + (["ingest_seq"] if keep_ingest_seq else [])
     return clean.select(*cols)
 
@@ -278,12 +293,12 @@ def drop_quality_summary(raw: DataFrame) -> DataFrame:
 def latest_sighting_per_url(raw: DataFrame) -> DataFrame:
     """Across all valid drops at once, the latest clean sighting per
     lower-cased URL; the winner keeps its own casing."""
-    rows = clean_sightings(raw).select(
+    rows = usable_sightings(raw).select(
         "ingest_seq", "batch_id", "title", "city", "price_egp", "area_sqm", "listing_date",
         "source_url",
     )
     latest = latest_per_key(rows, [F.lower(F.col("source_url"))], ["_url_key"])
-    return with_price_per_sqm(latest).select(
+    return with_price_per_sqm(with_clean_text(latest)).select(
         "source_url",
         "batch_id",
         "ingest_seq",
@@ -299,7 +314,7 @@ def latest_sighting_per_url(raw: DataFrame) -> DataFrame:
 def dedupe_by_listing_id(raw: DataFrame) -> DataFrame:
     """Within each drop, the latest clean sighting per site listing id
     (exact); sightings without an id are all kept."""
-    rows = clean_sightings(raw).select(
+    rows = usable_sightings(raw).select(
         "ingest_seq", "batch_id", "source_listing_id", "source_url", "listing_date", "price_egp"
     )
     with_id = rows.where(F.col("source_listing_id").isNotNull())

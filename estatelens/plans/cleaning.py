@@ -12,9 +12,11 @@ from estatelens.sources.tables import raw_listings
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
     """Clean listings as Parquet partitioned by drop; rewriting a drop
-    replaces only its partition."""
+    replaces only its partition.  Each drop's rows are brought together first, so
+    that it has few files."""
     (
-        clean.write.mode("overwrite")
+        clean.hint("rebalance", "batch_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
