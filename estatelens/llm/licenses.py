@@ -39,11 +39,18 @@ NOTICES = {
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nd": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-sa": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 LEAST_RUN = 3  # words of the shortest run that counts towards a notice
 LEAST_COVER = 0.75
 WIDEST_GAP = 8  # words that may stand between two runs of a notice
+# In notices up to this length, a single word more or less makes another licence
+# of it, so they count only as they stand.
+EXACT_WORDS = 14
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -63,6 +70,7 @@ class LicenseScanner:
         self.phrase_at: dict[int, list[int]] = {}
         self.templates = [(words_of(p.encode()), label, True) for p, label in phrases.items()]
         self.templates += [(words_of(n.encode()), label, False) for label, n in notices.items()]
+        self.exact = {label for words, label, phrase in self.templates if not phrase and len(words) <= EXACT_WORDS}
         for words, _, _ in self.templates:
             last = 0
             for word in words:
@@ -149,7 +157,8 @@ class LicenseScanner:
             runs.append((len(words), length, state))
         covers = self._covers(runs) if runs else {}
         base = sorted({label for _, label in places})
-        labels = sorted({*base, *(label for label, cover in covers.items() if cover >= LEAST_COVER)})
+        well = {label for label, cover in covers.items() if cover >= (1 if label in self.exact else LEAST_COVER)}
+        labels = sorted({*base, *well})
         starts = [start for start, _ in places]
         score = 1.0 if places else max(covers.values(), default=0.0)
         ends = (min(starts), max(starts)) if starts else (None, None)
@@ -165,7 +174,8 @@ class LicenseScanner:
                 if is_phrase:
                     continue
                 covered, before, upto = chains.get(number, (0, 0, 0))
-                if reached <= upto or end - length - before > WIDEST_GAP:
+                gap = 0 if label in self.exact else WIDEST_GAP
+                if reached <= upto or end - length - before > gap:
                     covered, upto = 0, 0
                 covered += min(length, reached - upto)
                 chains[number] = (covered, end, reached)

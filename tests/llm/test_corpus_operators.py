@@ -208,6 +208,34 @@ def test_licences_in_context():
         assert label in scanner.scan(f"x {notice} y".encode())[5].split(",")
 
 
+@pytest.mark.parametrize("label", [label for label in licenses.NOTICES if label.startswith("cc-")])
+def test_related_licences_are_told_apart(label):
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.NOTICES)
+    assert scanner.scan(f"This work is {licenses.NOTICES[label]}.".encode())[4:6] == ("", label)
+    assert scanner.scan(b"Creative Commons Attribution-NonCommercial 4.0")[5] == ""
+
+
+def test_licence_phrases_equal_looking_at_every_place(spark):
+    rng = random.Random(9)
+    parts = ["under the mit license", "Apache License, Version 2", "CC-BY-NC", "cc by", "under the", "mit", "license", "é", "x"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(300)]
+    table = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(table).collect()}
+    assert len(found) == len(texts) + 1 and licenses.scan_licenses(table.limit(0)).count() == 0
+    for doc_id, text in [*enumerate(texts), (None, "")]:
+        words = _WORDS.findall(text.translate(_LOWER))
+        places = [
+            (at, label)
+            for phrase, label in licenses.PHRASES.items()
+            for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        starts, row = [at for at, _ in places], found[doc_id]
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_article_without_its_surroundings(spark):
     # Invented pages; the first labels its article, the second doesn't.
     page = (
