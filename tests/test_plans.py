@@ -1,5 +1,6 @@
-"""Physical plans of the jobs: Python runs only in page extraction, and no
-window gathers a whole table into one partition."""
+"""Physical plans of the jobs: Python runs only in page extraction and in the
+search for comparable listings, and no window gathers a whole table into one
+partition."""
 
 from __future__ import annotations
 
@@ -42,6 +43,8 @@ def test_plan(spark, sf0001, module, name):
     python_steps = [s for s in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas") if s in physical]
     if module == "extraction" and name != "expand_page_urls":
         assert python_steps == ["MapInPandas"]
+    elif name == "comparable_listings":
+        assert python_steps == ["FlatMapGroupsInPandas"]
     else:
         assert not python_steps
     lines = physical.splitlines()
