@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import normalize as N
+from estatelens.operators import properties as P
 from estatelens.operators import sightings as S
 from estatelens.session import work_folder
 from estatelens.sources.tables import raw_listings
@@ -109,3 +110,8 @@ def listing_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def listing_vanish_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop, the listings of the previous valid drop that it lacks."""
     return S.listing_vanish_report(raw_listings(spark, folder))
+
+
+def consolidate_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per property, merged from all its sightings under any URL."""
+    return P.consolidate_properties(raw_listings(spark, folder))

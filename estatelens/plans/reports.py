@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.operators import comparables as C
+from estatelens.operators import market as M
 from estatelens.operators import reports as R
 from estatelens.sources.tables import read_table
 
@@ -177,3 +178,9 @@ def listing_survival_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return R.listing_survival_by_city(
         read_table(spark, folder, "dim_listing"), read_table(spark, folder, "dim_location")
     )
+
+
+def weekly_market_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings on offer, new ones, price cuts and median prices per week and city."""
+    fact, listing, location, _ = _tables(spark, folder)
+    return M.weekly_market_report(fact, listing, location)
