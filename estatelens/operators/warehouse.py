@@ -54,15 +54,31 @@ def cast_for_storage(clean: DataFrame, *others: str) -> DataFrame:
         "district",
         "property_type",
         "listing_date",
-        _stored("price_egp", "decimal(14,2)").alias("price_egp"),
-        _stored("area_sqm", "decimal(10,2)").alias("area_sqm"),
-        _stored("price_per_sqm", "decimal(14,2)").alias("price_per_sqm"),
+        *[_stored(c, dtype).alias(c) for c, dtype in MONEY_AND_AREA.items()],
         _stored("bedrooms", "int").alias("bedrooms"),
         _stored("bathrooms", "int").alias("bathrooms"),
         *others,
     )
 
 
+MONEY_AND_AREA = {"price_egp": "decimal(14,2)", "area_sqm": "decimal(10,2)", "price_per_sqm": "decimal(14,2)"}
+
+
+def oversized() -> Column:
+    """Whether some value of a clean row is too large for its stored type."""
+    types = MONEY_AND_AREA | {"bedrooms": "int", "bathrooms": "int"}
+    return F.exists(
+        F.array(*[F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull() for c, dtype in types.items()]), lambda bad: bad
+    )
+
+
+def storable_drops(clean: DataFrame) -> DataFrame:
+    """The clean rows, in stored types, of the drops that a warehouse can take: a
+    drop with one oversized value is refused as a whole."""
+    refused = clean.where(oversized()).select("batch_id").distinct()
+    return cast_for_storage(clean.join(refused, "batch_id", "left_anti"))
+
+
 def new_locations(clean: DataFrame, dim_location: DataFrame) -> DataFrame:
     """(city, district) pairs the location dimension lacks (exact match)."""
     return (

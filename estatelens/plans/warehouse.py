@@ -11,6 +11,7 @@ from estatelens.functions.dates import batch_date, week_start
 from estatelens.operators import reports as R
 from estatelens.operators import warehouse as W
 from estatelens.operators.normalize import normalize_listing_drops
+from estatelens.operators.revisions import weekly_report_revisions
 from estatelens.plans.loading import (
     fact_with_urls,
     load_drop,
@@ -296,6 +297,16 @@ def merge_listing_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
 
 
+def report_revision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each drop would change in the published weekly price-per-m² report if
+    all were loaded in batch order into the landed warehouse."""
+    clean = work_folder(spark, "clean-drops")
+    rows = _clean(spark, folder)
+    rows.write.parquet(clean)
+    drops = W.storable_drops(spark.read.schema(rows.schema).parquet(clean))
+    return weekly_report_revisions(warehouse_tables(spark, folder), drops)
+
+
 TRACKED = ("title", "city", "district", "property_type", "area_sqm", "bedrooms", "bathrooms")
 
 
