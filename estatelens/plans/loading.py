@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators.extract import cards, extract_listings
@@ -32,6 +32,7 @@ from estatelens.operators.warehouse import (
     fact_month,
     merge_rows,
     new_violations,
+    oversized,
     with_listing_ids,
 )
 from estatelens.schemas import RAW_LISTING_COLUMNS
@@ -166,7 +167,8 @@ def _load_rows(
 
     With `repeated`, a URL may have several rows; they count in the order of the
     column row_no."""
-    folder = f"{store.root}/_drops/{uuid.uuid4().hex}"
+    first_id, loaded_at = store.next_id, F.lit(run_ts).cast("timestamp")
+    folder = f"{store.root}/_drops/first_id={first_id}/attempt={uuid.uuid4().hex}"
     stored = cast_for_storage(clean, *(["row_no"] if repeated else []))
     if not repeated:
         stored = stored.withColumn("row_no", F.monotonically_increasing_id())
@@ -191,7 +193,6 @@ def _load_rows(
         raise LoadRefusedError("nothing to load")
     if n_incomplete:
         raise LoadRefusedError(f"{n_incomplete} rows lack a required value", n_rows)
-    first_id, loaded_at = store.next_id, F.lit(run_ts).cast("timestamp")
     # The load's time and first id become columns here, so that the merge's code
     # is the same for every drop and Spark compiles it once.
     rows = written.withColumns({"new_id": F.lit(first_id) + F.col("row_no"), "loaded_at": loaded_at})
@@ -209,11 +210,16 @@ def _load_rows(
             merged.listing_changes.write.parquet(f"{folder}-changes/listings")
     finally:
         rows.unpersist()
-    broken = new_violations(store.read_version(version, parts), first_id, loaded_at).collect()
+    refuse_new_violations(store.read_version(version, parts), first_id, loaded_at, n_rows)
+    return _WrittenLoad(version, parts, first_id + top + 1, n_rows, folder)
+
+
+def refuse_new_violations(written: dict[str, DataFrame], first_id: int, loaded_at: Column, n_rows: int = 0) -> None:
+    """Raise LoadRefusedError if written tables break a rule that held before."""
+    broken = new_violations(written, first_id, loaded_at).collect()
     if broken:
         rules = ", ".join(f"{r.table_name} {r.check_name} ({r.violations})" for r in broken)
         raise LoadRefusedError(f"the load would break rules: {rules}", n_rows)
-    return _WrittenLoad(version, parts, first_id + top + 1, n_rows, folder)
 
 
 def load_clean_csv(store: WarehouseStore, path: str, run_ts: str, multi_line: bool = True) -> int:
@@ -232,7 +238,10 @@ def load_clean_listings(store: WarehouseStore, clean: DataFrame, run_ts: str) ->
     All tables change or, when the load is refused, none."""
     store.create_missing()
     loaded = _load_rows(store, clean, run_ts, repeated=True)
-    entry = {"status": "loaded", "processed": loaded.rows, "run_ts": datetime.datetime.fromisoformat(run_ts)}
+    entry = {
+        "status": "loaded", "processed": loaded.rows, "clean": loaded.folder,
+        "run_ts": datetime.datetime.fromisoformat(run_ts),
+    }
     store.publish(loaded.version, loaded.parts, loaded.next_id, entry)
     return loaded.rows
 
@@ -266,6 +275,7 @@ def _log_row(result: LoadResult, run_ts: str) -> dict:
         "raw_rows": result.raw_rows,
         "clean_rows": result.clean_rows,
         "processed": result.processed,
+        "clean": result.clean,
         "run_ts": datetime.datetime.fromisoformat(run_ts),
     }
 
@@ -320,6 +330,50 @@ def replay_drops(
     return results
 
 
+def load_backlog(store: WarehouseStore, raw: DataFrame) -> list[LoadResult]:
+    """Load all drops that the load log doesn't hold yet in one merge, such as
+    after a long outage.
+
+    The tables end up as if the drops had been loaded one at a time in batch order
+    (see `replay_drops`), but for ids and audit times: the latest drop's run time
+    counts for all.  Drops that fail are recorded with the reason and left out."""
+    require_columns(raw)
+    done = store.done_batches()
+    pending = raw.where(~F.col("batch_id").isin(*done)) if done else raw
+    drops = pending.groupBy("batch_id").agg(F.count("*").alias("raw_rows"), F.count_if(url_missing()).alias("missing")).collect()
+    folder = work_folder(store.spark, "backlog")
+    rows = normalize_listing_drops(pending)
+    rows.write.parquet(folder)
+    clean = store.spark.read.schema(rows.schema).parquet(folder)
+    sizes = clean.groupBy("batch_id").agg(F.count("*").alias("n"), F.count_if(oversized()).alias("oversized"))
+    found = {r.batch_id: r for r in sizes.collect()}
+    results = []
+    for drop in sorted(drops, key=lambda r: r.batch_id):
+        size, reason = found.get(drop.batch_id), None
+        if drop.missing:
+            reason = f"drop {drop.batch_id}: {drop.missing} rows without a URL"
+        elif size is None:
+            reason = "nothing to load"
+        elif size.oversized:
+            reason = "a value is too large for its column"
+        n = size.n if size else 0
+        status = "failed" if reason else "loaded"
+        results.append(LoadResult(drop.batch_id, status, reason, drop.raw_rows, n, 0 if reason else n))
+    good = [r for r in results if r.status == "loaded"]
+    if not good:
+        if results:
+            store.record(*[_log_row(r, run_timestamp(r.batch_id)) for r in results])
+        return results
+    ordered = clean.where(F.col("batch_id").isin([r.batch_id for r in good])).orderBy("batch_id", "source_url")
+    ordered = ordered.withColumn("row_no", F.monotonically_increasing_id())
+    loaded = _load_rows(store, ordered, run_timestamp(good[-1].batch_id), repeated=True)
+    for result in good:
+        result.clean = loaded.folder
+    entries = [_log_row(r, run_timestamp(r.batch_id)) for r in results]
+    store.publish(loaded.version, loaded.parts, loaded.next_id, *entries)
+    return results
+
+
 def fact_with_urls(store: WarehouseStore) -> DataFrame:
     """The stored price history with each listing's URL (null for
     observations of unknown listings)."""

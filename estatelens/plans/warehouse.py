@@ -14,12 +14,14 @@ from estatelens.operators.normalize import normalize_listing_drops
 from estatelens.operators.revisions import weekly_report_revisions
 from estatelens.plans.loading import (
     fact_with_urls,
+    load_backlog,
     load_drop,
     load_fetched_pages,
     repair_warehouse,
     replay_drops,
     run_daily,
 )
+from estatelens.plans.withdrawal import withdraw_drop
 from estatelens.schemas import WAREHOUSE_TABLES
 from estatelens.session import work_folder
 from estatelens.sources.tables import raw_listings, read_table, result_pages, warehouse_tables
@@ -297,6 +299,31 @@ def merge_listing_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
 
 
+def withdraw_listing_drop(spark: SparkSession, folder: str, batch_id: int = 20250115) -> DataFrame:
+    """Load every drop into a copy of the landed warehouse, then take one back out.
+    For each of its clean rows, what the warehouse still holds about the listing and
+    its price on that day."""
+    store = copy_of_warehouse(spark, folder)
+    load_backlog(store, raw_listings(spark, folder))
+    return remaining_after(store, withdraw_drop(store, batch_id))
+
+
+def remaining_after(store: WarehouseStore, withdrawn: DataFrame) -> DataFrame:
+    """What the warehouse holds about the rows of a withdrawn drop."""
+    t = store.tables()
+    listings = W.describe_listings(t["dim_listing"], t["dim_location"], t["dim_property_type"])
+    rows = withdrawn.withColumnRenamed("listing_date", "observed_date").join(
+        W.listing_ids_by_url(t["dim_listing"]), "source_url", "left"
+    )
+    prices = rows.join(t[FACT], ["listing_id", "observed_date"]).groupBy("source_url").agg(
+        F.min_by(F.struct("price_egp", "price_per_sqm"), "price_history_id").alias("price")
+    )
+    described = rows.join(listings, "source_url", "left").join(prices, "source_url", "left")
+    return described.select(
+        "source_url", F.col("listing_id").isNotNull().alias("kept"), *listings.columns[1:], "observed_date", "price.*"
+    )
+
+
 def report_revision_log(spark: SparkSession, folder: str) -> DataFrame:
     """What each drop would change in the published weekly price-per-m² report if
     all were loaded in batch order into the landed warehouse."""

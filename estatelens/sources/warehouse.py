@@ -5,7 +5,7 @@ Layout under a warehouse root:
     dim_location/version=<v>/  dim_property_type/version=<v>/
     dim_listing/url_bucket=<n>/version=<v>/
     fact_price_history/observed_month=yyyy-MM/version=<v>/
-    _drops/<v>/             the clean rows of one load and what they changed
+    _drops/first_id=<n>/attempt=<v>/  the clean rows of one load
     _loads/                 one row per drop: loaded or failed, why, and the
                             versions that make up the warehouse since then
 
@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,12 @@ LOAD_LOG_SCHEMA = T.StructType(
         T.StructField("run_ts", T.TimestampType()),
     ]
 )
+# The clean rows of a load as written, with the two parts of their folder's name.
+LOADED_ROWS_SCHEMA = (
+    "batch_id int, source_listing_id string, source_url string, title string, city string, district string, "
+    "property_type string, listing_date date, price_egp decimal(14,2), area_sqm decimal(10,2), "
+    "price_per_sqm decimal(14,2), bedrooms int, bathrooms int, row_no long, first_id long, attempt string"
+)
 # What a log row adds about the warehouse: its place in the log, the current version
 # of each table or part of one, the next id that is free, and the number of buckets.
 _STATE_FIELDS = [
@@ -53,7 +59,8 @@ _STATE_FIELDS = [
     T.StructField("next_id", T.LongType()),
     T.StructField("listing_buckets", T.IntegerType()),
 ]
-_LOG_FILE_SCHEMA = T.StructType(LOAD_LOG_SCHEMA.fields + _STATE_FIELDS)
+# The folder of the clean rows that were loaded, for taking a drop back out.
+_LOG_FILE_SCHEMA = T.StructType(LOAD_LOG_SCHEMA.fields + [T.StructField("clean", T.StringType())] + _STATE_FIELDS)
 
 
 def _versions_of(parts: dict[str, list[str]], version: str) -> dict[str, str]:
@@ -171,10 +178,16 @@ class WarehouseStore:
         files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return sorted(f.getPath().getParent().getName().split("=", 1)[1] for f in files.globStatus(pattern))
 
-    def publish(self, version: str, parts: dict[str, list[str]], next_id: int, log_row: dict) -> None:
-        """Make a written version current, by one row in the load log.  `parts`
-        names the written tables and, of the listings and facts, their parts."""
-        self.record(log_row, self._state() | _versions_of(parts, version), next_id)
+    def publish(
+        self, version: str, parts: dict[str, list[str]], next_id: int, *log_rows: dict,
+        rewritten: dict[str, list[str]] | None = None,
+    ) -> None:
+        """Make a written version current, by one write to the load log.  `parts`
+        names the written tables and, of the listings and facts, their parts;
+        `rewritten` names all parts that it replaces, if some may be empty now."""
+        emptied = _versions_of(rewritten or {}, version)
+        kept = {key: v for key, v in self._state().items() if key not in emptied}
+        self.record(*log_rows, versions=kept | _versions_of(parts, version), next_id=next_id)
 
     def create_missing(self) -> list[str]:
         """Create each absent table empty, with its fixed schema; existing
@@ -202,12 +215,12 @@ class WarehouseStore:
             check(written)
         kept = {key: v for key, v in self._state().items() if key.split("/")[0] not in tables}
         next_id = max(self.next_id, next_free_id(written))
-        self.record({"status": status}, kept | _versions_of(parts, version), next_id)
+        self.record({"status": status}, versions=kept | _versions_of(parts, version), next_id=next_id)
 
     # ---- load log -------------------------------------------------------
-    def record(self, row: dict, versions: dict[str, str] | None = None, next_id: int | None = None) -> None:
-        """Append a row to the load log; without `versions`, the warehouse
-        stays as it is."""
+    def record(self, *rows: dict, versions: dict[str, str] | None = None, next_id: int | None = None) -> None:
+        """Append rows to the load log, all or none; without `versions`, the
+        warehouse stays as it is."""
         state = {
             "run_ts": datetime.datetime.now(datetime.timezone.utc),
             "versions": self._state() if versions is None else versions,
@@ -215,12 +228,33 @@ class WarehouseStore:
             "position": self._position + 1,
             "listing_buckets": self._buckets,
         }
-        line = state | row
-        df = self.spark.createDataFrame([tuple(line.get(f.name) for f in _LOG_FILE_SCHEMA)], _LOG_FILE_SCHEMA)
+        lines = [tuple((state | row).get(f.name) for f in _LOG_FILE_SCHEMA) for row in rows]
+        df = self.spark.createDataFrame(lines, _LOG_FILE_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
-        self._position, self._versions, self._next_id = line["position"], line["versions"], line["next_id"]
-        if row.get("batch_id") is not None:
-            self._done.add(row["batch_id"])
+        self._position, self._versions, self._next_id = state["position"], state["versions"], state["next_id"]
+        self._done |= {row["batch_id"] for row in rows if row.get("batch_id") is not None}
+
+    def entries(self) -> list[Row]:
+        """The load log in order: position, status, batch_id, and the folder of
+        the clean rows that a load took in (`clean`)."""
+        self._state()
+        return self._log().select("position", "status", "batch_id", "clean").orderBy("position", "batch_id").collect()
+
+    def before(self, position: int) -> WarehouseStore:
+        """The warehouse as it was before an entry of the log, for reading."""
+        self._state()
+        earlier = WarehouseStore(self.spark, self.root)
+        state = self._log().where(F.col("position") < position).agg(
+            F.max_by(F.struct(*[f.name for f in _STATE_FIELDS]), "position")
+        ).first()[0]
+        earlier._position, earlier._versions, earlier._next_id, earlier._buckets = state
+        return earlier
+
+    def clean_rows(self, folders: list[str]) -> DataFrame:
+        """The clean rows of loads.  new_id numbers them in the order in which they
+        count, over all loads; attempt is the last part of the load's folder name."""
+        rows = self.spark.read.option("basePath", f"{self.root}/_drops").schema(LOADED_ROWS_SCHEMA).parquet(*folders)
+        return rows.withColumn("new_id", F.col("first_id") + F.col("row_no"))
 
     def _log(self) -> DataFrame:
         return self.spark.read.schema(_LOG_FILE_SCHEMA).parquet(f"{self.root}/_loads")
