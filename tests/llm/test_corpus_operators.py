@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -70,6 +71,14 @@ def test_repeated_bytes_equal_brute_force(docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_texts_are_shuffled_once_and_compressed(spark, docs):
+    text = " ".join(f"word{i % 40}" for i in range(300)).encode()
+    assert len(repeats._compressed(pd.Series([text]))[0]) < len(text) / 2
+    cut = repeats.without_repeats(docs.withColumns({"lang": F.lit("en"), "n_chars": F.length("text")}))
+    cut.collect()
+    assert "ReusedExchange" in cut._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_of_one_text_are_spread_out():
     text = " ".join(f"word{i}" for i in range(100)).encode()
     copies = pa.RecordBatch.from_pydict({"id": range(64), "key": [7] * 64, "text": [text] * 64})
