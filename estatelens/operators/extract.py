@@ -1,7 +1,7 @@
 """Listings from fetched search-result pages.
 
 The only Python step is the card parser, run once per page batch with
-`mapInArrow` (a few pages at a time, no per-row UDF).  It emits one narrow row per
+`mapInPandas` (a few pages at a time, no per-row UDF).  It emits one narrow row per
 card; deduplication, validation, the per-search page cut-off, ids, locations
 and numbers are DataFrame operations.
 """
@@ -60,24 +60,24 @@ PAGES_AT_ONCE = 50
 
 def _card_parser(with_html: bool):
     def parse_batches(batches):
-        import pyarrow as pa
+        import pandas as pd
 
         from estatelens.functions.html_cards import page_cards
 
-        of_card = pa.schema(
-            [("card_idx", pa.int32()), ("card_html", pa.string())] + [(c, pa.string()) for c in FIELD_COLUMNS]
-        )
+        columns = [f.name for f in CARD_SCHEMA.fields]
         for batch in batches:
-            for low in range(0, batch.num_rows, PAGES_AT_ONCE):
-                pages = batch.slice(low, PAGES_AT_ONCE)
-                owners, rows = [], []
-                for owner, page in enumerate(pages["html"]):
-                    for idx, card_html, fields in page_cards(page.as_py(), with_html):
-                        owners.append(owner)
-                        rows.append({"card_idx": idx, "card_html": card_html} | fields)
-                found = pa.RecordBatch.from_pylist(rows, schema=of_card)
-                of_page = [pages[c].take(pa.array(owners, pa.int32())) for c in ("start_idx", "page_number", "fetched_at")]
-                yield pa.RecordBatch.from_arrays(of_page + found.columns, names=CARD_SCHEMA.names)
+            for low in range(0, len(batch), PAGES_AT_ONCE):
+                pdf = batch.iloc[low : low + PAGES_AT_ONCE]
+                rows = []
+                for start_idx, page_number, fetched_at, page in zip(
+                    pdf["start_idx"], pdf["page_number"], pdf["fetched_at"], pdf["html"]
+                ):
+                    for idx, card_html, fields in page_cards(page, with_html):
+                        rows.append(
+                            (start_idx, page_number, fetched_at, idx, card_html)
+                            + tuple(fields[c] for c in FIELD_COLUMNS)
+                        )
+                yield pd.DataFrame(rows, columns=columns)
 
     return parse_batches
 
@@ -88,7 +88,7 @@ def cards(pages: DataFrame, with_html: bool = False) -> DataFrame:
     Pages repeated in the input are copies, so repeated cards are dropped
     after parsing (on the narrow card rows, not on the page HTML)."""
     ship_package(pages.sparkSession)
-    parsed = spread_rows(pages.select("start_idx", "page_number", "fetched_at", "html")).mapInArrow(
+    parsed = spread_rows(pages.select("start_idx", "page_number", "fetched_at", "html")).mapInPandas(
         _card_parser(with_html), CARD_SCHEMA
     )
     return parsed.dropDuplicates(["start_idx", "page_number", "card_idx"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-import pyarrow as pa
+import pandas as pd
 
 from estatelens.functions.html_cards import page_cards, parse, text_of
 from estatelens.operators import extract as X
@@ -103,7 +103,7 @@ def test_stop_at_first_empty_page(spark):
 def test_cards_are_passed_on_after_a_few_pages():
     n = 3 * X.PAGES_AT_ONCE
     columns = {"start_idx": range(n), "page_number": [1] * n, "fetched_at": [None] * n, "html": [SNIPPET] * n}
-    batches = [b.to_pylist() for b in X._card_parser(True)(iter([pa.RecordBatch.from_pydict(columns)]))]
+    batches = [b.to_dict("records") for b in X._card_parser(True)(iter([pd.DataFrame(columns)]))]
     assert [len(b) for b in batches] == [3 * X.PAGES_AT_ONCE] * 3
     cards = [(c["start_idx"], c["card_idx"]) for b in batches for c in b]
     assert cards == [(page, card) for page in range(n) for card in range(3)]
