@@ -60,7 +60,9 @@ def consolidate_properties(raw: DataFrame) -> DataFrame:
     states.write.parquet(folder)
     states = raw.sparkSession.read.schema(states.schema).parquet(folder)
     labels = connected_components(_links(states)).select(F.col("node").alias("url_key"), "label")
-    rows = states.join(labels, "url_key", "left").withColumn("property_key", F.coalesce("label", "url_key"))
+    # A URL's rows are brought together as they are: folded first, each would carry
+    # its latest sighting once for every column.
+    rows = states.repartition("url_key").join(labels, "url_key", "left").withColumn("property_key", F.coalesce("label", "url_key"))
     best = [F.max(F.when(_known(c), F.struct("latest", c))).alias(f"best_{c}") for c in SIGNATURE_COLUMNS]
     merged = rows.groupBy("property_key").agg(
         F.count_distinct("url_key").alias("urls"),
