@@ -11,6 +11,7 @@ from estatelens.plans.extraction import land_raw_listings
 from estatelens.plans.io import normalize_csv_file
 from estatelens.schemas import RAW_LISTING_COLUMNS
 from estatelens.session import work_folder
+from estatelens.sources.csv import read_raw_listing_csv
 
 CSV_TEXT = (
     "title,extra,city,district,property_type,price_egp,area_sqm,listing_date,source_url\n"
@@ -51,3 +52,17 @@ def test_land_raw_listings_from_sample(spark):
     assert got["  villa, sea view "].district == 'West "Bay"'
     with pytest.raises(ValueError):
         land_raw_listings(spark, out)
+
+
+def test_numbering_rows_in_file_order_shuffles_no_row(spark):
+    src = write_text(work_folder(spark, "test-order-csv"), CSV_TEXT)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the files were too large for Spark to broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_raw_listing_csv(spark, src)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.ingest_seq for r in rows.orderBy("ingest_seq").collect()] == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
