@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from estatelens.functions.dates import utc_date
 from estatelens.functions.numbers import parse_card_number
-from estatelens.session import ship_package, spread_rows
+from estatelens.session import bound_batches, ship_package, spread_rows
 from estatelens.functions.text import UNKNOWN
 from estatelens.functions.urls import (
     SOURCE_ID_PREFIX,
@@ -54,7 +54,7 @@ FIELD_COLUMNS = (
 )
 
 
-# Pages whose cards a task holds at once; a batch may have thousands of pages.
+# Pages whose cards a task holds at once; a batch may have hundreds of pages.
 PAGES_AT_ONCE = 50
 
 
@@ -88,6 +88,7 @@ def cards(pages: DataFrame, with_html: bool = False) -> DataFrame:
     Pages repeated in the input are copies, so repeated cards are dropped
     after parsing (on the narrow card rows, not on the page HTML)."""
     ship_package(pages.sparkSession)
+    bound_batches(pages.sparkSession)
     parsed = spread_rows(pages.select("start_idx", "page_number", "fetched_at", "html")).mapInPandas(
         _card_parser(with_html), CARD_SCHEMA
     )

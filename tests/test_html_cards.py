@@ -107,3 +107,19 @@ def test_cards_are_passed_on_after_a_few_pages():
     assert [len(b) for b in batches] == [3 * X.PAGES_AT_ONCE] * 3
     cards = [(c["start_idx"], c["card_idx"]) for b in batches for c in b]
     assert cards == [(page, card) for page in range(n) for card in range(3)]
+
+
+def test_the_parser_gets_pages_in_batches_of_bounded_size(spark, monkeypatch):
+    columns = [f.name for f in X.CARD_SCHEMA.fields]
+
+    def sizes(batches):
+        for number, batch in enumerate(batches):
+            row = dict.fromkeys(columns) | {"start_idx": len(batch), "page_number": 1, "card_idx": number}
+            yield pd.DataFrame([row], columns=columns)
+
+    monkeypatch.setattr(X, "_card_parser", lambda with_html: sizes)
+    many = spark.range(0, 2400, 1, 8).selectExpr(
+        "id AS start_idx", "1 AS page_number", "timestamp'2025-03-01' AS fetched_at", "repeat('x', 100000) AS html"
+    )
+    # 300 pages of 100 kB in each partition: 30 MB
+    assert X.cards(many).agg({"start_idx": "max"}).first()[0] < 60
