@@ -90,6 +90,27 @@ def test_copies_of_one_text_are_spread_out():
     assert len(spans) == len(set(spans["anchor"].to_pylist())) == 63
 
 
+def test_segments_name_their_document_by_its_id_alone(spark, docs, monkeypatch):
+    deal = repeats._segment_blocks
+
+    def checked(buckets):
+        def blocks(batches):
+            for batch in batches:
+                for id_, key in zip(batch["id"].to_pylist(), batch["key"].to_pylist()):
+                    assert (key == 0) == (id_ < (1 << 63) - 1)
+                yield from deal(buckets)([batch])
+
+        return blocks
+
+    monkeypatch.setattr(repeats, "_segment_blocks", checked)
+    assert repeats.remove_repeats(docs).count() == docs.count()
+    # Two texts under one id, invented for this test, that repeat another one at different places.
+    passage, other = " ".join(f"word{i}" for i in range(60)), " ".join(f"more{i}" for i in range(60))
+    texts = [(1, passage), (2, "#" * 9 + passage + "!"), (2, other + "?" + passage), (3, "%" + other), (2, None)]
+    cut = repeats.without_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, cut.collect())) == [(1, passage), (2, ""), (2, "#" * 9 + "!"), (2, other + "?"), (3, "%")]
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, none):
     def simhash(text: str | None) -> int:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
