@@ -2,9 +2,9 @@
 
 Layout under its folder:
 
-    runs/<id>/    the rows of one drop
+    runs/<id>/    the rows of one drop, or of several, each in a folder of its own
     bases/<id>/   the rows of many drops, folded to one for each key
-    log/          one row for every change: the current base and runs
+    log/          one row for every drop or merge: the current base and runs
 
 Adding a drop writes a run and one log row.  When many runs have piled up, a merge
 folds the older ones into a new base.  Only the log row makes either current, so
@@ -50,10 +50,11 @@ class FoldedState:
         last = log.agg(F.max_by(F.struct("position", "base", "runs"), "position")).first()[0]
         self._position, self._base, self._runs = last or (0, None, {})
 
-    def _record(self, base: str | None, runs: dict[int, str]) -> None:
-        row = (self._position + 1, base, runs)
-        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
-        self._position, self._base, self._runs = row
+    def _record(self, base: str | None, *changes: dict[int, str]) -> None:
+        """Append the runs after each change to the log, all or none."""
+        rows = [(self._position + i, base, runs) for i, runs in enumerate(changes, 1)]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
+        self._position, self._base, self._runs = rows[-1]
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         name = f"{kind}/{uuid.uuid4().hex}"
@@ -71,6 +72,26 @@ class FoldedState:
         if len(self._runs) > self.merge_after:
             self.merge()
 
+    def put_drops(self, drop_ids: list[int], rows: DataFrame, drop_column: str) -> None:
+        """Store the rows of several drops, which `drop_column` tells apart, as if
+        they had been put one after another; but all are written in one go."""
+        name = f"runs/{uuid.uuid4().hex}"
+        # A drop's rows are brought together, so that it has few files.
+        parted = rows.select(*self.schema.names, F.col(drop_column).alias("of_drop")).hint("rebalance", "of_drop")
+        parted.write.partitionBy("of_drop").parquet(f"{self.folder}/{name}")
+        # A drop without rows has no folder.
+        drops = self.spark.read.schema("of_drop int").parquet(f"{self.folder}/{name}").distinct()
+        found = {r.of_drop for r in drops.collect()}
+        changes, runs = [], self._runs
+        for drop_id in drop_ids:
+            runs = {drop: run for drop, run in runs.items() if drop != drop_id}
+            if drop_id in found:
+                runs[drop_id] = f"{name}/of_drop={drop_id}"
+            changes.append(runs)
+        self._record(self._base, *changes)
+        if len(self._runs) > self.merge_after:
+            self.merge()
+
     def merge(self) -> None:
         """Fold all but the newest runs into a new base."""
         drops = sorted(self._runs)
